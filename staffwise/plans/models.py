@@ -230,13 +230,11 @@ def evaluate(pred: DataFrame, model_name: str, split: str) -> DataFrame:
     """One metrics row of a scored split: rows, accuracy, weighted precision,
     recall and F1, and exact AUC of the probability of leaving."""
     s = scores(pred)
-    m = _classification_metrics(s)
-    a = exact_auc(s, "probability", "label")
-    rows = s.agg(F.count(F.lit(1)).alias("rows"))
-    out = rows.join(m, how="inner").join(a.select("auc"), how="inner")
-    return out.select(
-        F.lit(model_name).alias("model"), F.lit(split).alias("split"), "rows", "accuracy",
-        "weighted_precision", "weighted_recall", "weighted_f1", "auc",
+    auc = exact_auc(s, "probability", "label").select("auc").scalar()
+    rows = s.agg(F.count(F.lit(1))).scalar()
+    return _classification_metrics(s).select(
+        F.lit(model_name).alias("model"), F.lit(split).alias("split"), rows.alias("rows"), "accuracy",
+        "weighted_precision", "weighted_recall", "weighted_f1", auc.alias("auc"),
     )
 
 

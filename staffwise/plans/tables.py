@@ -36,10 +36,12 @@ from staffwise.sources.spec import (
 
 @dataclass
 class Ingested:
-    """Typed rows and quarantined rows of one raw table."""
+    """Typed rows and quarantined rows of one raw table. Both are filters of
+    ``classified``, so persisting it lets a job write both from one pass."""
 
     accepted: DataFrame
     rejected: DataFrame
+    classified: DataFrame
 
 
 def _missing(spec: TableSpec, columns) -> list[tuple[Column, str]]:
@@ -64,7 +66,7 @@ def type_keyed(raw: DataFrame, spec: TableSpec, extra_checks=(), typed_columns=N
     rejected = classified.filter(F.size("_reasons") > 0).select(
         *cols, F.array_join("_reasons", ",").alias("reason"), F.col("_copies").alias("copies")
     )
-    return Ingested(accepted, rejected)
+    return Ingested(accepted, rejected, classified)
 
 
 def type_unkeyed(raw: DataFrame, spec: TableSpec) -> Ingested:
@@ -76,7 +78,7 @@ def type_unkeyed(raw: DataFrame, spec: TableSpec) -> Ingested:
     rejected = checked.filter(F.size("_reasons") > 0).select(
         *cols, F.array_join("_reasons", ",").alias("reason"), F.lit(1).cast("bigint").alias("copies")
     )
-    return Ingested(accepted, rejected)
+    return Ingested(accepted, rejected, checked)
 
 
 def type_departments(raw: DataFrame) -> Ingested:
