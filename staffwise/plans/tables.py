@@ -23,6 +23,7 @@ from staffwise.functions.measures import age_years, tenure_years_flag
 from staffwise.operators.dedup import count_copies, count_versions, keep_greatest, reasons
 from staffwise.sources.raw import read_all_raw
 from staffwise.sources.spec import (
+    DATE_COLUMNS,
     DEPARTMENTS,
     DEPT_EMP,
     DEPT_MANAGER,
@@ -44,23 +45,23 @@ class Ingested:
     classified: DataFrame
 
 
-def _missing(spec: TableSpec, columns) -> list[tuple[Column, str]]:
+def missing_checks(columns) -> list[tuple[Column, str]]:
+    """One 'missing_<column>' check per required column."""
     return [(F.col(c).isNull(), f"missing_{c}") for c in columns]
 
 
-def type_keyed(raw: DataFrame, spec: TableSpec, extra_checks=(), typed_columns=None) -> Ingested:
+def type_keyed(raw: DataFrame, spec: TableSpec, row_checks=None, typed_columns=None) -> Ingested:
     """Typing of a keyed table.
 
     Exact repeated rows count once. A key that still has more than one
     distinct row is rejected with all its rows ('conflicting_versions'). Rows
-    failing a required-column or parsing check are rejected too. Accepted keys
-    are therefore never in the quarantine.
+    failing a row check (by default: a required value is missing) are
+    rejected too. Accepted keys are therefore never in the quarantine.
     """
     cols = spec.column_names
     distinct = count_versions(count_copies(raw, cols, "_copies"), spec.key, "_versions")
     checks = [(F.col("_versions") > 1, "conflicting_versions")]
-    checks += _missing(spec, [c for c in spec.required if c not in dict(extra_checks)])
-    checks += [chk for _, chk in extra_checks]
+    checks += row_checks if row_checks is not None else missing_checks(spec.required)
     classified = distinct.withColumn("_reasons", reasons(*checks))
     accepted = classified.filter(F.size("_reasons") == 0).select(typed_columns or cols)
     rejected = classified.filter(F.size("_reasons") > 0).select(
@@ -73,7 +74,7 @@ def type_unkeyed(raw: DataFrame, spec: TableSpec) -> Ingested:
     """Typing of a table without a key: rows missing a required value are
     rejected; every other row is kept with its multiplicity."""
     cols = spec.column_names
-    checked = raw.withColumn("_reasons", reasons(*_missing(spec, spec.required)))
+    checked = raw.withColumn("_reasons", reasons(*missing_checks(spec.required)))
     accepted = checked.filter(F.size("_reasons") == 0).select(cols)
     rejected = checked.filter(F.size("_reasons") > 0).select(
         *cols, F.array_join("_reasons", ",").alias("reason"), F.lit(1).cast("bigint").alias("copies")
@@ -101,29 +102,35 @@ def type_salaries(raw: DataFrame) -> Ingested:
     return type_unkeyed(raw, SALARIES)
 
 
-def type_employees(raw: DataFrame) -> Ingested:
-    """Typing of employees.
+def employee_row_checks() -> list[tuple[Column, str]]:
+    """Checks of one employee row on its own, apart from version conflicts.
 
     Dates parse only as month/day/four-digit-year text naming a real day.
     Required dates that are NULL, empty or unparsable reject the row, as does
-    a non-empty unparsable leaving date; an empty or NULL leaving date becomes
-    NULL. All other values are kept exactly as given.
+    a non-empty unparsable leaving date. Other required values must be present.
     """
     def bad_date(c: str) -> Column:
         return ~is_blank_or_null(c) & parse_mdy(c).isNull()
 
-    date_checks = [
-        ("birth_date", (is_blank_or_null("birth_date"), "missing_birth_date")),
-        ("birth_date", (bad_date("birth_date"), "bad_birth_date")),
-        ("hire_date", (is_blank_or_null("hire_date"), "missing_hire_date")),
-        ("hire_date", (bad_date("hire_date"), "bad_hire_date")),
-        ("last_date", (bad_date("last_date"), "bad_last_date")),
-    ]
-    typed = [
-        parse_mdy(c).alias(c) if c in ("birth_date", "hire_date", "last_date") else F.col(c)
-        for c in EMPLOYEES.column_names
+    plain = [c for c in EMPLOYEES.required if c not in DATE_COLUMNS]
+    return missing_checks(plain) + [
+        (is_blank_or_null("birth_date"), "missing_birth_date"),
+        (bad_date("birth_date"), "bad_birth_date"),
+        (is_blank_or_null("hire_date"), "missing_hire_date"),
+        (bad_date("hire_date"), "bad_hire_date"),
+        (bad_date("last_date"), "bad_last_date"),
     ]
-    return type_keyed(raw, EMPLOYEES, extra_checks=date_checks, typed_columns=typed)
+
+
+def employee_typed_columns() -> list[Column]:
+    """The typed employee columns: the three dates parsed (an empty or NULL
+    leaving date becomes NULL), every other value exactly as given."""
+    return [parse_mdy(c).alias(c) if c in DATE_COLUMNS else F.col(c) for c in EMPLOYEES.column_names]
+
+
+def type_employees(raw: DataFrame) -> Ingested:
+    """Typing of employees: version conflicts plus ``employee_row_checks``."""
+    return type_keyed(raw, EMPLOYEES, employee_row_checks(), employee_typed_columns())
 
 
 TYPERS = {

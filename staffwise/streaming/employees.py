@@ -1,0 +1,283 @@
+"""The per-employee stream: versions, quarantine, kept department and salaries.
+
+Employee rows are typed with the same column expressions as the batch job.
+``track_employee`` then keeps, per employee number, the first distinct
+version and its copies, whether a second distinct version has arrived, the
+greatest department code and the multiset of salaries. State per key is
+bounded: once two versions conflict, later versions are only quarantined.
+
+Whenever an employee's derived status changes, it emits a pair of status
+records with a per-key sequence number: sign -1 with the previous status and
+sign +1 with the new one. Summing sign-weighted contributions over all
+records gives any additive report over the current statuses.
+"""
+
+from __future__ import annotations
+
+import datetime as _dt
+import json
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from staffwise.plans.tables import employee_row_checks, employee_typed_columns
+from staffwise.operators.dedup import reasons
+from staffwise.sources.spec import DATE_COLUMNS, EMPLOYEES
+from staffwise.streaming.sources import Landing, read_stream, stream_dirs
+
+RAW_FIELDS = [c for c in EMPLOYEES.column_names if c != "emp_no"]
+TYPED_FIELDS = RAW_FIELDS
+
+EVENT_SCHEMA = (
+    "kind string, emp_no bigint, "
+    + ", ".join(f"raw_{c} {t.simpleString()}" for c, t in EMPLOYEES.columns if c != "emp_no")
+    + ", typed_birth_date date, typed_hire_date date, typed_last_date date, row_reasons string, "
+    "dept_no string, salary int"
+)
+
+CHANGE_SCHEMA = (
+    "record string, emp_no bigint, seq bigint, sign int, accepted boolean, reason string, "
+    "emp_title_id string, birth_date date, first_name string, last_name string, sex string, "
+    "hire_date date, no_of_projects int, last_performance_rating string, left2 int, last_date date, "
+    "dept_no string, salary_values array<int>, salary_counts array<bigint>, "
+    "raw_birth_date string, raw_hire_date string, raw_last_date string, copies bigint"
+)
+CHANGE_COLUMNS = [c.strip().split(" ")[0] for c in CHANGE_SCHEMA.split(", ")]
+STATE_SCHEMA = "payload string"
+
+
+def employee_events(raw: DataFrame) -> DataFrame:
+    """Employee rows as events: raw values, parsed dates and row-level reasons."""
+    parsed = dict(zip(EMPLOYEES.column_names, employee_typed_columns()))
+    return raw.select(
+        F.lit("emp").alias("kind"),
+        "emp_no",
+        *[F.col(c).alias(f"raw_{c}") for c in RAW_FIELDS],
+        *[parsed[c].alias(f"typed_{c}") for c in DATE_COLUMNS],
+        F.array_join(reasons(*employee_row_checks()), ",").alias("row_reasons"),
+        F.lit(None).cast("string").alias("dept_no"),
+        F.lit(None).cast("int").alias("salary"),
+    )
+
+
+def _empty_event_columns(kind: str, df: DataFrame, keep: list[str]) -> DataFrame:
+    cols = []
+    for field in EVENT_SCHEMA.split(", "):
+        name, dtype = field.split(" ", 1)
+        if name == "kind":
+            cols.append(F.lit(kind).alias("kind"))
+        elif name in keep:
+            cols.append(F.col(name).cast(dtype).alias(name))
+        else:
+            cols.append(F.lit(None).cast(dtype).alias(name))
+    return df.select(cols)
+
+
+def assignment_events(raw: DataFrame) -> DataFrame:
+    """Typed department assignments (no NULL employee or code) as events."""
+    ok = raw.filter(F.col("emp_no").isNotNull() & F.col("dept_no").isNotNull())
+    return _empty_event_columns("dept", ok, ["emp_no", "dept_no"])
+
+
+def salary_events(raw: DataFrame) -> DataFrame:
+    """Typed salary rows (no NULL employee or salary) as events."""
+    ok = raw.filter(F.col("emp_no").isNotNull() & F.col("salary").isNotNull())
+    return _empty_event_columns("sal", ok, ["emp_no", "salary"])
+
+
+# ------------------------------------------------------------ state machine
+
+def _new_state() -> dict:
+    return {"seq": 0, "emitted": False, "first": None, "copies": 0, "reasons": "", "typed": None,
+            "conflict": False, "first_quarantined": False, "dept": None, "sal": {}}
+
+
+def _iso(v):
+    if v is None or (isinstance(v, float) and pd.isna(v)) or v is pd.NaT:
+        return None
+    if isinstance(v, pd.Timestamp):
+        return v.date().isoformat()
+    return v.isoformat()
+
+
+def _date(s):
+    return None if s is None else _dt.date.fromisoformat(s)
+
+
+def _clean(v):
+    if v is None:
+        return None
+    if isinstance(v, float) and pd.isna(v):
+        return None
+    if hasattr(v, "item"):
+        return v.item()
+    return v
+
+
+def _status(st: dict):
+    accepted = st["first"] is not None and not st["conflict"] and not st["reasons"]
+    reason = "conflicting_versions" if st["conflict"] else (st["reasons"] or None)
+    typed = st["typed"] if st["first"] is not None else None
+    sal = sorted((int(k), int(v)) for k, v in st["sal"].items() if v > 0)
+    return (accepted, reason, json.dumps(typed), st["dept"], json.dumps(sal))
+
+
+def _status_record(emp_no: int, seq: int, sign: int, status) -> dict:
+    accepted, reason, typed_json, dept, sal_json = status
+    typed = json.loads(typed_json)
+    sal = json.loads(sal_json)
+    rec = {c: None for c in CHANGE_COLUMNS}
+    rec.update(record="status", emp_no=emp_no, seq=seq, sign=sign, accepted=accepted, reason=reason,
+               dept_no=dept, salary_values=[s for s, _ in sal], salary_counts=[n for _, n in sal])
+    if typed is not None:
+        for c in TYPED_FIELDS:
+            rec[c] = _date(typed[c]) if c in DATE_COLUMNS else typed[c]
+    return rec
+
+
+def _quarantine_record(emp_no: int, seq: int, raw: list, copies: int) -> dict:
+    rec = {c: None for c in CHANGE_COLUMNS}
+    rec.update(record="quarantine", emp_no=emp_no, seq=seq, copies=copies)
+    for c, v in zip(RAW_FIELDS, raw):
+        if c in DATE_COLUMNS:
+            rec[f"raw_{c}"] = v
+        else:
+            rec[c] = v
+    return rec
+
+
+def track_employee(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Advance one employee's state by this micro-batch's events and emit
+    quarantine records and, if the derived status changed, a status pair."""
+    emp_no = int(key[0])
+    st = json.loads(state.get[0]) if state.exists else _new_state()
+    before = _status(st)
+    out = []
+    for pdf in batches:
+        for row in pdf.to_dict("records"):
+            kind = row["kind"]
+            if kind == "dept":
+                d = row["dept_no"]
+                if st["dept"] is None or d > st["dept"]:
+                    st["dept"] = d
+            elif kind == "sal":
+                k = str(int(row["salary"]))
+                st["sal"][k] = st["sal"].get(k, 0) + 1
+            else:
+                raw = [_clean(row[f"raw_{c}"]) for c in RAW_FIELDS]
+                if st["conflict"]:
+                    out.append(_quarantine_record(emp_no, st["seq"], raw, 1))
+                elif st["first"] is None:
+                    st["first"], st["copies"], st["reasons"] = raw, 1, row["row_reasons"] or ""
+                    st["typed"] = {
+                        c: (_iso(row[f"typed_{c}"]) if c in DATE_COLUMNS else v)
+                        for c, v in zip(RAW_FIELDS, raw)
+                    }
+                    if st["reasons"]:
+                        out.append(_quarantine_record(emp_no, st["seq"], raw, 1))
+                        st["first_quarantined"] = True
+                elif raw == st["first"]:
+                    st["copies"] += 1
+                    if st["reasons"]:
+                        out.append(_quarantine_record(emp_no, st["seq"], raw, 1))
+                else:
+                    st["conflict"] = True
+                    if not st["first_quarantined"]:
+                        out.append(_quarantine_record(emp_no, st["seq"], st["first"], st["copies"]))
+                        st["first_quarantined"] = True
+                    out.append(_quarantine_record(emp_no, st["seq"], raw, 1))
+    after = _status(st)
+    if after != before:
+        st["seq"] += 1
+        if st["emitted"]:
+            out.append(_status_record(emp_no, st["seq"], -1, before))
+        out.append(_status_record(emp_no, st["seq"], 1, after))
+        st["emitted"] = True
+    state.update((json.dumps(st),))
+    if out:
+        yield pd.DataFrame.from_records(out, columns=CHANGE_COLUMNS)
+
+
+def employee_changes(spark: SparkSession, landing: Landing, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The streaming change records of every employee."""
+    events = (
+        employee_events(read_stream(spark, landing, "employees", max_files_per_trigger))
+        .unionByName(assignment_events(read_stream(spark, landing, "dept_emp", max_files_per_trigger)))
+        .unionByName(salary_events(read_stream(spark, landing, "salaries", max_files_per_trigger)))
+    )
+    return events.groupBy("emp_no").applyInPandasWithState(
+        track_employee, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+
+
+EMPLOYEE_TABLES = ("employees", "dept_emp", "salaries")
+
+
+def run_employee_stream(spark: SparkSession, landing: Landing, root: str | None = None,
+                        max_files_per_trigger: int | None = None) -> str:
+    """Process everything that has arrived (then stop) and return the folder of
+    change records. The file sink commits each micro-batch exactly once."""
+    checkpoint, output = stream_dirs(spark, "employee_changes", landing, EMPLOYEE_TABLES, root)
+    query = (
+        employee_changes(spark, landing, max_files_per_trigger)
+        .writeStream.format("parquet")
+        .option("path", output)
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return output
+
+
+# ------------------------------------------------------------ current views
+
+def read_changes(spark: SparkSession, output: str) -> DataFrame:
+    return spark.read.schema(CHANGE_SCHEMA).parquet(output)
+
+
+def current_status(changes: DataFrame) -> DataFrame:
+    """Each employee's latest status record."""
+    status = changes.filter((F.col("record") == "status") & (F.col("sign") == 1))
+    cols = [c for c in CHANGE_COLUMNS if c != "emp_no"]
+    latest = status.groupBy("emp_no").agg(F.max_by(F.struct(*cols), "seq").alias("s"))
+    return latest.select("emp_no", "s.*")
+
+
+def current_employees(changes: DataFrame) -> DataFrame:
+    """The typed employees table as of the processed rows."""
+    return current_status(changes).filter("accepted").select(EMPLOYEES.column_names)
+
+
+def current_dept_emp1(changes: DataFrame) -> DataFrame:
+    return current_status(changes).filter(F.col("dept_no").isNotNull()).select("emp_no", "dept_no")
+
+
+def current_salaries(changes: DataFrame) -> DataFrame:
+    """Salary rows with their multiplicity restored."""
+    cur = current_status(changes)
+    pairs = cur.select("emp_no", F.explode(F.arrays_zip("salary_values", "salary_counts")).alias("p"))
+    return pairs.select(
+        "emp_no", F.explode(F.array_repeat(F.col("p.salary_values"), F.col("p.salary_counts").cast("int"))).alias("salary")
+    )
+
+
+def current_quarantine(changes: DataFrame) -> DataFrame:
+    """Rejected employee rows (raw values), with copies and the key's reason."""
+    cur = current_status(changes).filter(~F.col("accepted")).select("emp_no", "reason")
+    q = changes.filter(F.col("record") == "quarantine")
+    raw_cols = ["emp_title_id", "raw_birth_date", "first_name", "last_name", "sex", "raw_hire_date",
+                "no_of_projects", "last_performance_rating", "left2", "raw_last_date"]
+    grouped = q.groupBy("emp_no", *raw_cols).agg(F.sum("copies").alias("copies"))
+    return grouped.join(cur, "emp_no").select(
+        "emp_no", *[F.col(c).alias(c.replace("raw_", "")) for c in raw_cols], "reason", "copies"
+    )
+
+
+def signed_status(changes: DataFrame) -> DataFrame:
+    """Status records of accepted employees with their sign, the input of additive reports."""
+    return changes.filter((F.col("record") == "status") & F.col("accepted"))
