@@ -14,6 +14,8 @@ def parse_mdy(col: str | Column) -> Column:
 
     '3/4/1970' and '03/04/1970' give 1970-03-04. Two-digit years, ISO text,
     surrounding spaces and impossible days such as '2/30/1970' give NULL.
+    The pattern check runs first, so the formatter (strict about real
+    calendar days) only sees well-formed text and never fails.
     """
     c = F.col(col) if isinstance(col, str) else col
     return F.when(c.rlike(MDY_PATTERN), F.try_to_date(c, "M/d/yyyy"))

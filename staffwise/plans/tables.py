@@ -50,22 +50,33 @@ def missing_checks(columns) -> list[tuple[Column, str]]:
     return [(F.col(c).isNull(), f"missing_{c}") for c in columns]
 
 
-def type_keyed(raw: DataFrame, spec: TableSpec, row_checks=None, typed_columns=None) -> Ingested:
+def type_keyed(raw: DataFrame, spec: TableSpec, row_checks=None, typed_columns=None,
+               parsed: dict[str, Column] | None = None) -> Ingested:
     """Typing of a keyed table.
 
     Exact repeated rows count once. A key that still has more than one
     distinct row is rejected with all its rows ('conflicting_versions'). Rows
     failing a row check (by default: a required value is missing) are
     rejected too. Accepted keys are therefore never in the quarantine.
+
+    ``parsed`` names helper columns computed once per distinct row (such as
+    parsed dates) that checks and typed columns refer to. Acceptance is one
+    boolean expression, so the accepted rows are filtered in generated code;
+    the reason names are only built for rejected rows.
     """
     cols = spec.column_names
     distinct = count_versions(count_copies(raw, cols, "_copies"), spec.key, "_versions")
+    if parsed:
+        distinct = distinct.withColumns(parsed)
     checks = [(F.col("_versions") > 1, "conflicting_versions")]
     checks += row_checks if row_checks is not None else missing_checks(spec.required)
-    classified = distinct.withColumn("_reasons", reasons(*checks))
-    accepted = classified.filter(F.size("_reasons") == 0).select(typed_columns or cols)
-    rejected = classified.filter(F.size("_reasons") > 0).select(
-        *cols, F.array_join("_reasons", ",").alias("reason"), F.col("_copies").alias("copies")
+    bad = F.lit(False)
+    for cond, _ in checks:
+        bad = bad | F.coalesce(cond, F.lit(False))
+    classified = distinct.withColumn("_bad", bad)
+    accepted = classified.filter(~F.col("_bad")).select(typed_columns or cols)
+    rejected = classified.filter(F.col("_bad")).select(
+        *cols, F.array_join(reasons(*checks), ",").alias("reason"), F.col("_copies").alias("copies")
     )
     return Ingested(accepted, rejected, classified)
 
@@ -74,10 +85,14 @@ def type_unkeyed(raw: DataFrame, spec: TableSpec) -> Ingested:
     """Typing of a table without a key: rows missing a required value are
     rejected; every other row is kept with its multiplicity."""
     cols = spec.column_names
-    checked = raw.withColumn("_reasons", reasons(*missing_checks(spec.required)))
-    accepted = checked.filter(F.size("_reasons") == 0).select(cols)
-    rejected = checked.filter(F.size("_reasons") > 0).select(
-        *cols, F.array_join("_reasons", ",").alias("reason"), F.lit(1).cast("bigint").alias("copies")
+    checks = missing_checks(spec.required)
+    bad = F.lit(False)
+    for cond, _ in checks:
+        bad = bad | cond
+    checked = raw.withColumn("_bad", bad)
+    accepted = checked.filter(~F.col("_bad")).select(cols)
+    rejected = checked.filter(F.col("_bad")).select(
+        *cols, F.array_join(reasons(*checks), ",").alias("reason"), F.lit(1).cast("bigint").alias("copies")
     )
     return Ingested(accepted, rejected, checked)
 
@@ -102,15 +117,20 @@ def type_salaries(raw: DataFrame) -> Ingested:
     return type_unkeyed(raw, SALARIES)
 
 
-def employee_row_checks() -> list[tuple[Column, str]]:
+def employee_row_checks(parsed_prefix: str | None = None) -> list[tuple[Column, str]]:
     """Checks of one employee row on its own, apart from version conflicts.
 
     Dates parse only as month/day/four-digit-year text naming a real day.
     Required dates that are NULL, empty or unparsable reject the row, as does
     a non-empty unparsable leaving date. Other required values must be present.
+    With ``parsed_prefix``, parsed dates are read from columns
+    ``<prefix><name>`` instead of being parsed again.
     """
+    def parsed(c: str) -> Column:
+        return F.col(parsed_prefix + c) if parsed_prefix else parse_mdy(c)
+
     def bad_date(c: str) -> Column:
-        return ~is_blank_or_null(c) & parse_mdy(c).isNull()
+        return ~is_blank_or_null(c) & parsed(c).isNull()
 
     plain = [c for c in EMPLOYEES.required if c not in DATE_COLUMNS]
     return missing_checks(plain) + [
@@ -122,15 +142,23 @@ def employee_row_checks() -> list[tuple[Column, str]]:
     ]
 
 
-def employee_typed_columns() -> list[Column]:
+def employee_typed_columns(parsed_prefix: str | None = None) -> list[Column]:
     """The typed employee columns: the three dates parsed (an empty or NULL
     leaving date becomes NULL), every other value exactly as given."""
-    return [parse_mdy(c).alias(c) if c in DATE_COLUMNS else F.col(c) for c in EMPLOYEES.column_names]
+    def parsed(c: str) -> Column:
+        return F.col(parsed_prefix + c) if parsed_prefix else parse_mdy(c)
+
+    return [parsed(c).alias(c) if c in DATE_COLUMNS else F.col(c) for c in EMPLOYEES.column_names]
 
 
 def type_employees(raw: DataFrame) -> Ingested:
-    """Typing of employees: version conflicts plus ``employee_row_checks``."""
-    return type_keyed(raw, EMPLOYEES, employee_row_checks(), employee_typed_columns())
+    """Typing of employees: version conflicts plus ``employee_row_checks``.
+    Each date is parsed once per distinct row."""
+    prefix = "_parsed_"
+    return type_keyed(
+        raw, EMPLOYEES, employee_row_checks(prefix), employee_typed_columns(prefix),
+        parsed={prefix + c: parse_mdy(c) for c in DATE_COLUMNS},
+    )
 
 
 TYPERS = {
