@@ -37,8 +37,8 @@ def enriched_employees(spark: SparkSession, source) -> DataFrame:
 def tenure_measures(spark: SparkSession, source) -> DataFrame:
     """Each employee's tenure in the three definitions, side by side."""
     wf = workforce(spark, source)
-    a = wf.as_of_date
-    return wf.employees.select(
+    a = F.col("as_of_date")
+    return wf.with_as_of(wf.employees).select(
         "emp_no",
         tenure_years_flag("hire_date", "last_date", "left2", a).alias("tenure_years_flag"),
         tenure_years_date("hire_date", "last_date", a).alias("tenure_years_date"),
@@ -177,9 +177,9 @@ def salary_by_title(spark: SparkSession, source) -> DataFrame:
 def tenure_distribution_by_date(spark: SparkSession, source) -> DataFrame:
     """Headcount per whole-year tenure, tenure ended by the leaving date when there is one."""
     wf = workforce(spark, source)
-    t = tenure_years_date("hire_date", "last_date", wf.as_of_date).alias("tenure_years")
+    t = tenure_years_date("hire_date", "last_date", F.col("as_of_date")).alias("tenure_years")
     return (
-        wf.employees.select(t)
+        wf.with_as_of(wf.employees).select(t)
         .groupBy("tenure_years")
         .agg(F.count(F.lit(1)).alias("tenure_cnt"))
         .orderBy(F.desc("tenure_cnt"), "tenure_years")
@@ -201,7 +201,9 @@ def tenure_day_frequencies(spark: SparkSession, source) -> DataFrame:
     """Frequency of frequencies: for each group size n, how many distinct tenures
     in days are shared by exactly n employees."""
     wf = workforce(spark, source)
-    days = wf.employees.select(tenure_days("hire_date", "last_date", wf.as_of_date).alias("days"))
+    days = wf.with_as_of(wf.employees).select(
+        tenure_days("hire_date", "last_date", F.col("as_of_date")).alias("days")
+    )
     per_duration = days.groupBy("days").agg(F.count(F.lit(1)).alias("duration_cnt"))
     return (
         per_duration.groupBy("duration_cnt")
@@ -255,8 +257,8 @@ def tenure_by_department(spark: SparkSession, source) -> DataFrame:
 def tenure_days_by_department(spark: SparkSession, source) -> DataFrame:
     """Mean tenure in days per department over every assignment row (not deduplicated)."""
     wf = workforce(spark, source)
-    days = wf.employees.select(
-        "emp_no", tenure_days("hire_date", "last_date", wf.as_of_date).alias("days")
+    days = wf.with_as_of(wf.employees).select(
+        "emp_no", tenure_days("hire_date", "last_date", F.col("as_of_date")).alias("days")
     )
     joined = days.join(wf.dept_emp, "emp_no").join(wf.departments, "dept_no")
     return (
@@ -282,8 +284,8 @@ def tenure_days_by_title(spark: SparkSession, source) -> DataFrame:
     """Mean tenure in days (ended by the leaving date) per job title, highest first."""
     wf = workforce(spark, source)
     t = wf.titles
-    e = wf.employees.select(
-        "emp_title_id", tenure_days("hire_date", "last_date", wf.as_of_date).alias("days")
+    e = wf.with_as_of(wf.employees).select(
+        "emp_title_id", tenure_days("hire_date", "last_date", F.col("as_of_date")).alias("days")
     )
     joined = e.join(t, e["emp_title_id"] == t["title_id"])
     return (
@@ -359,9 +361,11 @@ def hires_and_leavers_by_year(spark: SparkSession, source) -> DataFrame:
     to the as-of year, years without events included."""
     wf = workforce(spark, source)
     e = wf.employees
-    bounds = e.agg(F.min(F.year("hire_date")).alias("lo")).select(
-        F.explode(F.sequence(F.col("lo"), F.year(wf.as_of_date))).alias("year")
-    )
+    # First hire year and as-of year from one aggregation of the typed employees.
+    bounds = e.agg(
+        F.min(F.year("hire_date")).alias("lo"),
+        F.year(F.greatest(F.max("hire_date"), F.max("last_date"))).alias("hi"),
+    ).select(F.explode(F.sequence(F.col("lo"), F.col("hi"))).alias("year"))
     hires = e.groupBy(F.year("hire_date").alias("year")).agg(F.count(F.lit(1)).alias("hires"))
     leavers = (
         e.filter((F.col("left2") == 1) & F.col("last_date").isNotNull())

@@ -239,9 +239,15 @@ class Workforce:
         """The as-of date as a scalar subquery, evaluated once per query."""
         return self.as_of.scalar()
 
+    def with_as_of(self, df: DataFrame) -> DataFrame:
+        """``df`` with an ``as_of_date`` column. The subquery is attached once,
+        and expressions refer to the column, so its plan is not copied into
+        each of them."""
+        return df.withColumn("as_of_date", self.as_of_date)
+
     @cached_property
     def enriched(self) -> DataFrame:
-        return enrich(self.employees, self.as_of_date)
+        return enrich(self.with_as_of(self.employees), F.col("as_of_date")).drop("as_of_date")
 
     @cached_property
     def employee_departments(self) -> DataFrame:

@@ -19,14 +19,18 @@ def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def read_raw(spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """One raw table from ``source_dir/<name>.<fmt>``."""
+    """One raw table from ``source_dir/<name>.<fmt>``.
+
+    The declared schema is given to the reader, so no job runs to infer it
+    from file footers, and only the declared columns are read.
+    """
     spec = RAW_TABLES[name]
     path = f"{source_dir.rstrip('/')}/{name}.{fmt}"
     if fmt == "csv":
         from staffwise.sources.csv import load_csv
 
         return load_csv(spark, path, spec)
-    return conform(spark.read.format(fmt).load(path), spec)
+    return conform(spark.read.format(fmt).schema(spec.schema).load(path), spec)
 
 
 def read_all_raw(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> dict[str, DataFrame]:
