@@ -16,9 +16,11 @@ from __future__ import annotations
 
 import datetime as _dt
 import json
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -28,6 +30,11 @@ from staffwise.operators.dedup import reasons
 from staffwise.sources.spec import DATE_COLUMNS, EMPLOYEES
 from staffwise.streaming.sources import Landing, read_stream, stream_dirs
 
+# The state function runs in Python workers on the executors. Pickling this
+# module's functions by value ships them with the job, so executors need
+# pandas and pyarrow but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 RAW_FIELDS = [c for c in EMPLOYEES.column_names if c != "emp_no"]
 TYPED_FIELDS = RAW_FIELDS
 

@@ -18,16 +18,17 @@ def duckdb_rows(sql: str, source_dir: str) -> tuple[list[str], list[tuple]]:
 
 
 def _norm(v, digits):
+    """A sort key: floats rounded to ``digits`` significant digits."""
     if v is None:
         return (0, "")
     if isinstance(v, float):
         if math.isnan(v):
             return (1, "nan")
-        return (2, round(v, digits))
+        return (2, float(f"{v:.{digits}g}"))
     if isinstance(v, bool):
         return (3, int(v))
     if isinstance(v, int):
-        return (2, float(v))
+        return (2, float(f"{float(v):.{digits}g}"))
     if isinstance(v, (datetime.date, datetime.datetime)):
         return (4, v.isoformat())
     if isinstance(v, (list, tuple)):
@@ -35,17 +36,32 @@ def _norm(v, digits):
     return (6, str(v))
 
 
-def same_rows(a, b, digits: int = 6) -> bool:
-    na = sorted(tuple(_norm(v, digits) for v in r) for r in a)
-    nb = sorted(tuple(_norm(v, digits) for v in r) for r in b)
-    return na == nb
+def _close(a, b, rel):
+    if isinstance(a, (list, tuple)) and isinstance(b, (list, tuple)):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        if isinstance(a, float) and isinstance(b, float) and math.isnan(a) and math.isnan(b):
+            return True
+        return math.isclose(a, b, rel_tol=rel, abs_tol=rel)
+    return a == b
 
 
-def assert_same_rows(spark_df, other_rows, digits: int = 6):
+def _sorted(rows, digits):
+    return [r for _, r in sorted(((tuple(_norm(v, digits) for v in r), r) for r in rows), key=lambda x: x[0])]
+
+
+def same_rows(a, b, digits: int = 6, rel: float = 1e-9) -> bool:
+    """Equal as multisets of rows; numbers equal within a relative tolerance."""
+    if len(a) != len(b):
+        return False
+    return all(_close(x, y, rel) for ra, rb in zip(_sorted(a, digits), _sorted(b, digits))
+               for x, y in zip(ra, rb))
+
+
+def assert_same_rows(spark_df, other_rows, digits: int = 6, rel: float = 1e-9):
     rows = [tuple(r) for r in spark_df.collect()]
     assert len(rows) == len(other_rows), (len(rows), len(other_rows))
-    if not same_rows(rows, other_rows, digits):
-        na = sorted(tuple(_norm(v, digits) for v in r) for r in rows)
-        nb = sorted(tuple(_norm(v, digits) for v in r) for r in other_rows)
-        diff = [(x, y) for x, y in zip(na, nb) if x != y][:5]
+    if not same_rows(rows, other_rows, digits, rel):
+        pairs = zip(_sorted(rows, digits), _sorted(other_rows, digits))
+        diff = [(x, y) for x, y in pairs if not all(_close(p, q, rel) for p, q in zip(x, y))][:5]
         raise AssertionError(f"rows differ, first differences: {diff}")
