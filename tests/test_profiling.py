@@ -36,11 +36,11 @@ def test_exact_quantiles_match_numpy_with_small_accuracy(spark):
     rng = np.random.default_rng(7)
     xs = np.concatenate([rng.integers(0, 50, 3000), rng.normal(1000, 300, 3000).round(2), [None] * 5])
     df = spark.createDataFrame([(None if v is None else float(v),) for v in xs], "x double")
-    probs = [0.0, 0.01, 0.25, 0.5, 0.75, 0.99, 1.0]
-    got = {r.prob: r.quantile for r in exact_quantiles(df, ["x"], probs, accuracy=200).collect()}
     clean = np.array([v for v in xs if v is not None], dtype=float)
-    for p in probs:
-        assert math.isclose(got[p], float(np.quantile(clean, p)), rel_tol=1e-12, abs_tol=1e-9)
+    for probs in ([0.0, 0.01, 0.25, 0.5, 0.75, 0.99, 1.0], [0.1, 0.5, 0.9], [0.3]):
+        got = {r.prob: r.quantile for r in exact_quantiles(df, ["x"], probs, accuracy=200).collect()}
+        for p in probs:
+            assert math.isclose(got[p], float(np.quantile(clean, p)), rel_tol=1e-12, abs_tol=1e-9)
 
 
 def test_exact_quantiles_of_empty_column_are_null(spark):
