@@ -20,6 +20,7 @@ def _root(scratch):
 
 
 def _employee(emp_no, birth="3/4/1970", hire="1/2/1990", last="", left2=0, **kw):
+    """A made-up employee row for the typing tests."""
     row = dict(emp_no=emp_no, emp_title_id="st01", birth_date=birth, first_name="Ann", last_name="Lee",
                sex="F", hire_date=hire, no_of_projects=3, last_performance_rating="B", left2=left2,
                last_date=last)
