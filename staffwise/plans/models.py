@@ -20,7 +20,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staffwise.functions.measures import rating_code, split_label, title_code
@@ -65,14 +65,7 @@ def category_indexes(spark: SparkSession, source) -> DataFrame:
     """Frequency indexes of sex and department over all model rows: 0 for the
     most frequent value, ties in ascending string order. The window runs over
     the distinct values of each column only."""
-    m = model_input(spark, source)
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in CATEGORICAL])
-    freq = (
-        m.select(F.explode(pairs).alias("p")).select("p.*")
-        .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("frequency"))
-    )
-    w = Window.partitionBy("column_name").orderBy(F.desc("frequency"), F.asc("value"))
-    return freq.withColumn("category_index", (F.row_number().over(w) - 1).cast("int"))
+    return _category_index_table(model_frame(workforce(spark, source)))
 
 
 def keyed_train_test_split(spark: SparkSession, source) -> DataFrame:
@@ -130,9 +123,53 @@ def _encoded(wf: Workforce, onehot_first: bool = True, numeric: Sequence[str] =
 
 
 def feature_vectors(spark: SparkSession, source) -> DataFrame:
-    """Each eligible wide row's feature vector as an array of doubles."""
-    enc = _encoded(workforce(spark, source))
-    return enc.select("emp_no", "label", vector_to_array("features").alias("features"))
+    """Each eligible wide row's feature vector as an array of doubles.
+
+    The same layout as the encoder stages, written as one lazy plan: the
+    frequency indexes come from ``category_indexes`` (one row per distinct
+    value, joined to the rows), and the numbers of categories are one scalar
+    subquery attached as a column.
+    """
+    wf = workforce(spark, source)
+    frame = model_frame(wf)
+    idx = _category_index_table(frame)
+    sizes = idx.groupBy().agg(
+        F.struct(
+            F.count_if(F.col("column_name") == "sex").alias("k_sex"),
+            F.count_if(F.col("column_name") == "dept_name").alias("k_dept"),
+        )
+    ).scalar()
+    rows = eligible(frame).withColumn("_k", sizes)
+    for c in CATEGORICAL:
+        lookup = idx.filter(F.col("column_name") == c).select(
+            F.col("value").alias(c), F.col("category_index").alias(f"{c}_index")
+        )
+        rows = rows.join(lookup, c, "left")
+
+    def one_hot(index: str, k) -> Column:
+        slots = F.when(k > 1, F.sequence(F.lit(0), k - 2)).otherwise(F.array().cast("array<int>"))
+        return F.transform(slots, lambda i: F.when(i == F.col(index), 1.0).otherwise(0.0))
+
+    numeric = F.array(
+        F.col("no_of_projects").cast("double"),
+        rating_code("last_performance_rating").cast("double"),
+        F.col("age").cast("double"),
+        F.col("tenure_years").cast("double"),
+        title_code("title").cast("double"),
+        F.col("salary").cast("double"),
+    )
+    features = F.concat(one_hot("sex_index", F.col("_k.k_sex")), one_hot("dept_name_index", F.col("_k.k_dept")), numeric)
+    return rows.select("emp_no", F.col("label").cast("double").alias("label"), features.alias("features"))
+
+
+def _category_index_table(frame: DataFrame) -> DataFrame:
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in CATEGORICAL])
+    freq = (
+        frame.select(F.explode(pairs).alias("p")).select("p.*")
+        .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("frequency"))
+    )
+    w = Window.partitionBy("column_name").orderBy(F.desc("frequency"), F.asc("value"))
+    return freq.withColumn("category_index", (F.row_number().over(w) - 1).cast("int"))
 
 
 def majority_baseline(spark: SparkSession, source) -> DataFrame:
