@@ -25,7 +25,8 @@ from staffwise.llm.components import smallest_reachable
 from staffwise.llm.shingles import mix, shingle_sets
 from staffwise.llm.storage import Workspace, ship_package
 
-BITMAP_BITS = 2048
+#: Bits of a set's bitmap for each of its shingles, at least; widths are powers of two.
+BITS_EACH, LEAST_BITS = 4, 256
 
 #: Documents of one gathering that a task compares at a time; larger gatherings are split into blocks.
 BLOCK = 2000
@@ -67,8 +68,9 @@ def frequent_shingles(docs: DataFrame, words_each: int) -> np.ndarray:
 
 def bitmap(shingles: np.ndarray) -> bytes:
     """One bit for each place, telling whether an odd number of shingles falls on it."""
-    places = np.bincount((mix(shingles) % np.uint64(BITMAP_BITS)).astype(np.int64), minlength=BITMAP_BITS)
-    return np.packbits(places & 1).tobytes()
+    width = max(LEAST_BITS, 1 << (BITS_EACH * len(shingles) - 1).bit_length())
+    places = np.bincount((mix(shingles) & np.uint64(width - 1)).astype(np.int64), minlength=width)
+    return np.packbits(places.astype(np.uint8) & 1).tobytes()
 
 
 def sketches(docs: DataFrame, frequent: np.ndarray, words_each: int, percent: int) -> DataFrame:
@@ -122,18 +124,31 @@ def groups_of(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table
         yield pa.Table.from_batches(held)
 
 
-def close_rows(bits: np.ndarray, sizes: np.ndarray, percent: int) -> Iterator[tuple[int, np.ndarray]]:
-    """For each row the later rows that may be similar enough, by size and bitmap. Never leaves out a similar pair."""
-    for k in range(len(sizes) - 1):
-        both = sizes[k] + sizes[k + 1:]
-        # Similar sets have a union of at most 100 / (100 + percent) of both sizes together.
-        most = both * (100 - percent) // (100 + percent)
-        near = np.flatnonzero(np.abs(sizes[k + 1:] - sizes[k]) <= most)
-        if len(near):
-            apart = np.bitwise_count(bits[k + 1 + near] ^ bits[k]).sum(1, dtype=np.int64)
-            near = near[apart <= most[near]]
-        if len(near):
-            yield k, near + k + 1
+def close_rows(bitmaps: list[bytes], sizes: np.ndarray, percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Rows with others that may be similar enough, by size and bitmap. Names each such pair once and never leaves out a similar one."""
+    by_width: dict[int, list[int]] = {}
+    for row, bits in enumerate(bitmaps):
+        by_width.setdefault(len(bits), []).append(row)
+    for width, members in by_width.items():
+        rows = np.array(members)
+        narrow = np.frombuffer(b"".join([bitmaps[row] for row in members]), np.uint64).reshape(len(rows), -1)
+        for other in sorted(by_width):
+            if other < width:
+                continue
+            others = np.array(by_width[other])
+            bits = np.frombuffer(b"".join([bitmaps[row] for row in by_width[other]]), np.uint64).reshape(len(others), -1)
+            # The halves of a bitmap, added without carry, are the bitmap of half the width.
+            bits = np.bitwise_xor.reduce(bits.reshape(len(others), other // width, -1), axis=1)
+            for k, row in enumerate(rows):
+                left = slice(k + 1 if other == width else 0, None)
+                both = sizes[others[left]] + sizes[row]
+                # Similar sets differ in at most this many shingles.
+                most = both * (100 - percent) // (100 + percent)
+                near = np.flatnonzero(np.abs(sizes[others[left]] - sizes[row]) <= most)
+                if len(near):
+                    near = near[np.bitwise_count(bits[left][near] ^ narrow[k]).sum(1, dtype=np.int64) <= most[near]]
+                if len(near):
+                    yield int(row), others[left][near]
 
 
 def sieve(percent: int) -> Callable:
@@ -142,9 +157,8 @@ def sieve(percent: int) -> Callable:
         for group in groups_of(batches, 3):
             if group.num_rows < 2:
                 continue
-            bits = np.frombuffer(b"".join(group.column(5).to_pylist()), np.uint64).reshape(group.num_rows, -1)
             kept = np.zeros(group.num_rows, bool)
-            for k, near in close_rows(bits, group.column(4).to_numpy().astype(np.int64), percent):
+            for k, near in close_rows(group.column(5).to_pylist(), group.column(4).to_numpy().astype(np.int64), percent):
                 kept[k] = True
                 kept[near] = True
             if kept.any():
@@ -161,9 +175,8 @@ def verify(percent: int) -> Callable:
             sets = [np.frombuffer(x, np.uint64) for x in group.column(4).to_pylist()]
             order = np.argsort(ids, kind="stable")
             ids, sets = ids[order], [sets[k] for k in order]
-            bits = np.frombuffer(b"".join(map(bitmap, sets)), np.uint64).reshape(len(ids), -1)
             root = np.arange(len(ids))
-            for k, near in close_rows(bits, np.array([len(x) for x in sets]), percent):
+            for k, near in close_rows([bitmap(x) for x in sets], np.array([len(x) for x in sets]), percent):
                 for other in near[root[near] != root[k]]:
                     a, b = sorted((root[k], root[other]))
                     if a != b:
