@@ -1,8 +1,8 @@
 """Byte-level BPE of whole texts at the cost of their distinct words.
 
 A byte-level BPE vocabulary encodes each match of its split pattern by itself, and
-a match never runs across a space that stands between two other characters (the
-space starts a new match). So a text falls apart at its single spaces, and a word
+a match never runs across a space or line feed that stands between two other
+characters. So a text falls apart at single spaces and line feeds, and a word
 that a worker has met before costs one look-up.
 """
 
@@ -36,7 +36,7 @@ class PieceEncoder:
     """Encodes texts to joined byte strings, one byte string for each match.
 
     ``encode_match`` turns one match of the split pattern into bytes (its ids in
-    whatever form the caller joins), ``split`` cuts a text into matches. At most
+    whatever form the caller joins), ``split`` cuts a text into matches. About
     ``most`` words are remembered; beyond that the later half is forgotten, as the
     words met first are the frequent ones.
     """
@@ -50,45 +50,43 @@ class PieceEncoder:
         self.matches: dict[str, bytes] = {}
 
     def __call__(self, text: str) -> bytes:
-        first, *words = text.split(" ")
-        known = self.words.get
-        found = [known(word) for word in words]
-        if None in found:
-            for k in [k for k, ids in enumerate(found) if ids is None]:
-                word = words[k]
-                if not word or word[0].isspace():  # a run of white space: no clean cut here
-                    return b"".join(map(self._match, self.split(text)))
-                found[k] = self._word(word)
-        return b"".join(map(self._match, self.split(first))) + b"".join(found)
+        first, *words = text.replace("\n", " \n").split(" ")  # a line feed is a match, and stays with the word behind it
+        found = list(map(self.words.get, words))
+        for k in [k for k, ids in enumerate(found) if ids is None]:
+            word = words[k]
+            if not word or word[0].isspace() and (word[0] != "\n" or word[1:2].isspace() or not word[1:]):
+                return b"".join(map(self._match, self.split(text)))  # a run of white space: no clean cut here
+            found[k] = self._word(word)
+        if first:
+            found.insert(0, b"".join(map(self._match, self.split(first))))
+        for kept in (self.words, self.matches):
+            if len(kept) > self.most:
+                for late in list(islice(kept, self.most // 2, None)):
+                    del kept[late]
+        return b"".join(found)
 
     def _word(self, word: str) -> bytes:
-        """``word`` after a space. Letters are one match; one more character behind them is another."""
-        ids = self.words.get(word)
-        if ids is None:
-            latin = word.isascii() or max(word) < OTHER_SCRIPTS
-            if latin and word.isalpha():
-                ids = self.encode_match(" " + word)
-            elif latin and word[:-1].isalpha():
-                ids = self._word(word[:-1]) + self._match(word[-1])
-            else:
-                ids = b"".join(map(self._match, self.split(" " + word)))
-            if len(word) <= LONGEST_KEPT:
-                self._remember(self.words, word, ids)
+        """``word`` after a space, or after its own line feed. Letters are one match; one more character behind them is another."""
+        latin = word.isascii() or max(word) < OTHER_SCRIPTS
+        if word[0] == "\n":
+            ids = self._match("\n") + b"".join(map(self._match, [word[1:]] if latin and word[1:].isalpha() else self.split(word[1:])))
+        elif latin and word.isalpha():
+            ids = self.encode_match(" " + word)
+        elif latin and word[:-1].isalpha():
+            ids = (self.words.get(word[:-1]) or self._word(word[:-1])) + self._match(word[-1])
+        else:
+            ids = b"".join(map(self._match, self.split(" " + word)))
+        if len(word) <= LONGEST_KEPT:
+            self.words[word] = ids
         return ids
 
     def _match(self, match: str) -> bytes:
-        known = self.matches.get(match)
-        if known is None:
-            known = self.encode_match(match)
+        ids = self.matches.get(match)
+        if ids is None:
+            ids = self.encode_match(match)
             if len(match) <= LONGEST_KEPT:
-                self._remember(self.matches, match, known)
-        return known
-
-    def _remember(self, kept: dict[str, bytes], key: str, value: bytes) -> None:
-        if len(kept) >= self.most:
-            for late in list(islice(kept, self.most // 2, None)):
-                del kept[late]
-        kept[key] = value
+                self.matches[match] = ids
+        return ids
 
 
 @lru_cache(maxsize=2)
@@ -101,6 +99,7 @@ def vocabulary_encoder(path: str) -> PieceEncoder:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True  # their spelling inside a text is ordinary text
     model, characters = tokenizer.model, dict(enumerate(byte_characters()))
+    space = characters[ord(" ")]
     written_ids = [k.to_bytes(4, "little") for k in range(tokenizer.get_vocab_size())]
     find = regex.compile(SPLIT_PATTERN).findall
     cut = tokenizer.pre_tokenizer.pre_tokenize_str
@@ -111,7 +110,10 @@ def vocabulary_encoder(path: str) -> PieceEncoder:
         return [text[a:b] for _, (a, b) in cut(text)]  # by the library's own tables
 
     def encode(match: str) -> bytes:
-        written = match.encode().decode("latin-1").translate(characters)
+        if match[1:].isalnum() and match.isascii():
+            written = space + match[1:] if match[0] == " " else match
+        else:
+            written = match.encode().decode("latin-1").translate(characters)
         return b"".join([written_ids[token.id] for token in model.tokenize(written)])
 
     return PieceEncoder(encode, split)

@@ -66,7 +66,7 @@ def write_tokens(docs: DataFrame, folder: str, vocabulary: str, end_id: int) ->
     (docs.select(F.col("doc_id").cast("long"), F.col("text"))
      .repartitionByRange("doc_id").sortWithinPartitions("doc_id")
      .mapInArrow(encode, FILE_SCHEMA)
-     .write.option("compression", "zstd")
+     .write.option("compression", "snappy")  # ids hardly shrink further
      .option("parquet.enable.dictionary", "true")
      .option("parquet.block.size", ROW_GROUP_BYTES).option("parquet.page.size", PAGE_BYTES)
      .parquet(folder))
