@@ -42,7 +42,7 @@ class PieceEncoder:
     """
 
     def __init__(self, encode_match: Callable[[str], bytes], split: Callable[[str], Iterable[str]],
-                 most: int = 400_000):
+                 most: int = 600_000):
         self.encode_match = encode_match
         self.split = split
         self.most = most
@@ -54,6 +54,9 @@ class PieceEncoder:
         found = list(map(self.words.get, words))
         for k in [k for k, ids in enumerate(found) if ids is None]:
             word = words[k]
+            if len(word) <= LONGEST_KEPT and word.isalpha() and word.isascii():  # the usual case, ahead of the others
+                found[k] = self.words[word] = self.encode_match(" " + word)
+                continue
             if not word or word[0].isspace() and (word[0] != "\n" or word[1:2].isspace() or not word[1:]):
                 return b"".join(map(self._match, self.split(text)))  # a run of white space: no clean cut here
             found[k] = self._word(word)
@@ -110,8 +113,8 @@ def vocabulary_encoder(path: str) -> PieceEncoder:
         return [text[a:b] for _, (a, b) in cut(text)]  # by the library's own tables
 
     def encode(match: str) -> bytes:
-        if match[1:].isalnum() and match.isascii():
-            written = space + match[1:] if match[0] == " " else match
+        if match.isascii():  # white space and signs below the letters aside, ASCII is written as it is
+            written = match.replace(" ", space) if match.isprintable() else match.translate(characters)
         else:
             written = match.encode().decode("latin-1").translate(characters)
         return b"".join([written_ids[token.id] for token in model.tokenize(written)])

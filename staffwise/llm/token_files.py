@@ -94,7 +94,7 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch.column(4)
-            raw, ends = memoryview(lists.flatten().to_numpy().astype("<u4")).cast("B"), lists.value_lengths().to_numpy().cumsum()
+            raw, ends = memoryview(lists.flatten().to_numpy()).cast("B"), lists.value_lengths().to_numpy().cumsum()
             sums = [zlib.crc32(raw[4 * a:4 * b]) for a, b in zip([0, *ends[:-1]], ends)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(sums, pa.int64())],
                                              names=["doc_id", "part", "start_in_part", "n_tokens", "ids_crc32"])
