@@ -98,8 +98,8 @@ def scan_licenses(docs: DataFrame, phrases: list | None = None, notices: list |
     Returns doc_id, n_words, n_base (places of ``phrases``), first_word and last_word
     (smallest and largest start of these places), base_labels (of phrases), labels (of
     notices too) and score: 1 with a phrase, else the largest matched share of a
-    notice, 0 without any. Upper and lower case of A-Z are alike. Rows that repeat an
-    id, or have none, are each returned, with what all of them hold together.
+    notice, 0 without any. Upper and lower case of A-Z are alike. Rows that share an
+    id, or have none, are each returned with the places found in any of them.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -110,7 +110,7 @@ def scan_licenses(docs: DataFrame, phrases: list | None = None, notices: list |
                for column, length in (("short", PHRASE_RUN), ("long", NOTICE_RUN))]
     template = ["doc_id", "template", "label", "exact", "runs"]
     votes = (matches[0].union(matches[1]).withColumn("diagonal", F.col("place") - F.col("at"))
-             .groupBy(*template, "diagonal").agg(F.count("*").alias("votes")))
+             .groupBy(*template, "diagonal").agg(F.size(F.collect_set("at")).alias("votes")))
 
     # Phrases must match on one diagonal; a notice's neighbouring diagonals make one span.
     order = Window.partitionBy(*template).orderBy("diagonal")

@@ -27,8 +27,8 @@ RULES = [
 DEPTH = 4
 #: A segment stays as it is from this share of its branch's addresses on, and this many.
 LEAST_SHARE, LEAST_COUNT = 0.02, 5
-#: Labelled addresses that the overall rate stands for, and the smoothed share from which a template is blocked.
-SMOOTHING, LEAST_PURITY = 5.0, 0.8
+#: A template's blocked share is taken with so many more labelled addresses, half of them blocked; it must reach this purity.
+SMOOTHING, LEAST_PURITY = 4.0, 0.8
 #: Standard errors within which two branches count as alike.
 ALIKE = 2.0
 
@@ -77,12 +77,11 @@ def template_verdicts(tree: DataFrame) -> DataFrame:
     counts = tree.groupBy("host", "template").agg(*[F.sum(name).alias(name) for name in ("labelled", "blocked")])
     branch = F.regexp_replace("template", "/[^/]*$", "")
     beside = counts.groupBy("host", branch.alias("branch")).agg(F.sum("labelled").alias("all_labelled"), F.sum("blocked").alias("all_blocked"))
-    overall = counts.agg((F.sum("blocked") / F.greatest(F.sum("labelled"), F.lit(1))).alias("rate"))
     own, around = F.try_divide("blocked", "labelled"), F.try_divide("all_blocked", "all_labelled")
     alike = F.abs(own - around) <= ALIKE * F.sqrt(F.try_divide(around * (1 - around), F.col("labelled")))  # null without labels
-    merged = counts.withColumn("branch", branch).join(beside, ["host", "branch"]).join(F.broadcast(overall))  # one row
+    merged = counts.withColumn("branch", branch).join(beside, ["host", "branch"])
     blocked, labelled = (F.when(alike, F.col(f"all_{name}")).otherwise(F.col(name)) for name in ("blocked", "labelled"))
-    return merged.withColumn("purity", (blocked + SMOOTHING * F.coalesce("rate", F.lit(0.0))) / (labelled + SMOOTHING)).select(
+    return merged.withColumn("purity", (blocked + SMOOTHING / 2) / (labelled + SMOOTHING)).select(
         "host", "template", "purity", F.when(F.col("purity") >= LEAST_PURITY, "block").otherwise("allow").alias("template_verdict"))
 
 
@@ -91,8 +90,8 @@ def judge_urls(pages: DataFrame, rules: list | None = None) -> DataFrame:
 
     Returns page_id, host, path, rule (host and path start of the longest rule that
     fits, else null), verdict, and the template that decides where no rule fits. A
-    null address, or one without ``://``, has an empty host and path and is allowed
-    unless its template is blocked. Each row is judged, repeated or not.
+    null address, or one without ``://``, has an empty host and path and is allowed,
+    as is every address whose template has no labels. Each row is judged, repeated or not.
     """
     host, path = host_and_path(F.col("url"))
     judged = pages.select("page_id", "url").withColumns({"host": host, "path": path})
