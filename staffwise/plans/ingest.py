@@ -13,10 +13,13 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffwise.plans.tables import TYPERS, dept_emp1_of
+from staffwise.functions.dates import is_blank_or_null, parse_mdy
+from staffwise.operators.dedup import count_copies, count_versions
+from staffwise.plans.tables import DATE_COLUMNS, TYPERS, dept_emp1_of
 from staffwise.session import new_run_id, storage_root
 from staffwise.sources import store
 from staffwise.sources.raw import read_raw
+from staffwise.sources.spec import EMPLOYEES
 
 DATABASE = "workforce"
 
@@ -95,3 +98,37 @@ def materialize_dept_emp1(spark: SparkSession, source: str, database: str = DATA
     root = storage_root(spark, root)
     dept_emp = TYPERS["dept_emp"](read_raw(spark, source, "dept_emp")).accepted
     return store.publish_table(spark, dept_emp1_of(dept_emp), database, "dept_emp1", root, new_run_id())
+
+
+def ingest_counts(spark: SparkSession, source: str, database: str = "workforce_counted",
+                  root: str | None = None) -> DataFrame:
+    """Load all six raw tables in one run and count their rows: read, accepted,
+    rejected (each copy), and merged into an equal accepted row."""
+    root, run_id = storage_root(spark, root), new_run_id()
+    out = None
+    for table in TYPERS:
+        ingest(spark, source, table, database, root, run_id)
+        counts = spark.table(f"{database}.{table}_ingest_counts").select(
+            "table_name", "input_rows", "accepted_rows", F.col("rejected_copies").alias("rejected_rows"),
+            (F.col("input_rows") - F.col("accepted_rows") - F.col("rejected_copies")).alias("merged_rows"))
+        out = counts if out is None else out.unionByName(counts)
+    return out
+
+
+def employee_quarantine(spark: SparkSession, source: str) -> DataFrame:
+    """The raw employee rows that loading rejects, once each with their number of
+    copies and the names of all columns at fault."""
+    columns = EMPLOYEES.column_names
+    raw = read_raw(spark, source, "employees").repartition(EMPLOYEES.key)
+    rows = count_versions(count_copies(raw, columns, "copies"), EMPLOYEES.key, "versions")
+
+    def at_fault(name: str):
+        if name == EMPLOYEES.key:
+            return F.col("versions") > 1
+        unparsed = parse_mdy(name).isNull() if name in DATE_COLUMNS else F.col(name).isNull()
+        if name in EMPLOYEES.required:
+            return unparsed
+        return ~is_blank_or_null(name) & unparsed if name in DATE_COLUMNS else F.lit(False)
+
+    faults = F.array_compact(F.array(*[F.when(at_fault(name), F.lit(name)) for name in columns]))
+    return rows.withColumn("reason", F.array_join(faults, ",")).filter("reason <> ''").select(*columns, "reason", "copies")

@@ -433,3 +433,37 @@ def attrition_by_rating_and_projects(spark: SparkSession, source) -> DataFrame:
         F.count(F.lit(1)).alias("employees"), F.count_if(F.col("left2") == 1).alias("leavers")
     )
     return agg.withColumn("attrition_rate", F.col("leavers") / F.col("employees"))
+
+
+def attrition_by_tenure_band(spark: SparkSession, source) -> DataFrame:
+    """Leavers and attrition rate per whole-year tenure, tenure ended by the leaving date when there is one."""
+    wf = workforce(spark, source)
+    years = tenure_years_date("hire_date", "last_date", F.col("as_of_date")).alias("tenure_years")
+    return (
+        wf.with_as_of(wf.employees).groupBy(years)
+        .agg(F.count(F.lit(1)).alias("employees"), F.count_if(F.col("left2") == 1).alias("leavers"))
+        .withColumn("attrition_rate", F.col("leavers") / F.col("employees"))
+    )
+
+
+def salary_band_attrition(spark: SparkSession, source) -> DataFrame:
+    """Attrition rate per salary decile.
+
+    The ten cuts are taken over all salary rows; each employee counts once, by
+    their highest salary. Equal salaries share a band, so a band can be empty.
+    """
+    wf = workforce(spark, source)
+    by_salary = wf.salaries.groupBy("salary").agg(F.count(F.lit(1)).alias("rows"))
+    # One row per distinct amount, however many employees there are.
+    running = by_salary.withColumn("below", F.sum("rows").over(Window.orderBy("salary"))).withColumn(
+        "total", F.sum("rows").over(Window.partitionBy(F.lit(1))))
+    cuts = running.agg(F.array(*[F.min(F.when(F.col("below") * 10 >= F.col("total") * i, F.col("salary"))) for i in range(1, 11)]).alias("cuts"))
+    highest = wf.salaries.groupBy("emp_no").agg(F.max("salary").alias("salary"))
+    banded = wf.employees.select("emp_no", "left2").join(highest, "emp_no").withColumn("cuts", cuts.scalar()).select(
+        "left2", (F.size(F.filter("cuts", lambda cut: cut < F.col("salary"))) + 1).alias("salary_band"))
+    counts = banded.groupBy("salary_band").agg(F.count(F.lit(1)).alias("employees"), F.count_if(F.col("left2") == 1).alias("leavers"))
+    bands = cuts.select(F.posexplode("cuts").alias("place", "upper_salary")).select((F.col("place") + 1).alias("salary_band"), "upper_salary")
+    zero = F.lit(0).cast("bigint")
+    return bands.join(counts, "salary_band", "left").select(
+        "salary_band", "upper_salary", F.coalesce("employees", zero).alias("employees"), F.coalesce("leavers", zero).alias("leavers"),
+        F.try_divide("leavers", "employees").alias("attrition_rate"))

@@ -65,7 +65,8 @@ def type_keyed(raw: DataFrame, spec: TableSpec, row_checks=None, typed_columns=N
     the reason names are only built for rejected rows.
     """
     cols = spec.column_names
-    distinct = count_versions(count_copies(raw, cols, "_copies"), spec.key, "_versions")
+    # Placed by key first, equal rows and versions are counted without another shuffle.
+    distinct = count_versions(count_copies(raw.repartition(spec.key), cols, "_copies"), spec.key, "_versions")
     if parsed:
         distinct = distinct.withColumns(parsed)
     checks = [(F.col("_versions") > 1, "conflicting_versions")]

@@ -223,11 +223,12 @@ def employee_changes(spark: SparkSession, landing: Landing, max_files_per_trigge
 EMPLOYEE_TABLES = ("employees", "dept_emp", "salaries")
 
 
-def run_employee_stream(spark: SparkSession, landing: Landing, root: str | None = None,
+def run_employee_stream(spark: SparkSession, landing: Landing, job: str, root: str | None = None,
                         max_files_per_trigger: int | None = None) -> str:
     """Process everything that has arrived (then stop) and return the folder of
-    change records. The file sink commits each micro-batch exactly once."""
-    checkpoint, output = stream_dirs(spark, "employee_changes", landing, EMPLOYEE_TABLES, root)
+    change records. The file sink commits each micro-batch exactly once. Each
+    ``job`` keeps its own checkpoint, so that jobs can run at the same time."""
+    checkpoint, output = stream_dirs(spark, f"{job}_changes", landing, EMPLOYEE_TABLES, root)
     query = (
         employee_changes(spark, landing, max_files_per_trigger)
         .writeStream.format("parquet")
