@@ -37,34 +37,29 @@ def tenure_days(hire_date, last_date, as_of: Column) -> Column:
     return F.datediff(F.coalesce(_c(last_date), as_of), _c(hire_date))
 
 
-def rating_code(rating: str | Column) -> Column:
-    """Ordinal code of the last performance rating, matched exactly.
+#: Ordinal codes of ratings and titles; any other value has code 1.
+RATING_CODES = {"S": 5, "A": 4, "B": 3, "C": 2}
+TITLE_CODES = {
+    "Manager": 7, "Technique Leader": 6, "Senior Engineer": 5, "Engineer": 4, "Assistant Engineer": 3, "Senior Staff": 2,
+}
 
-    Codes: S 5, A 4, B 3, C 2; anything else (PIP, NULL, unknown or
-    differently cased or spaced values) 1.
-    """
-    r = _c(rating)
-    return (
-        F.when(r == "S", 5).when(r == "A", 4).when(r == "B", 3).when(r == "C", 2).otherwise(1)
-    ).cast("int")
 
+def _code(value: Column, codes: dict[str, int]) -> Column:
+    out = F
+    for known, code in codes.items():
+        out = out.when(value == known, code)
+    return out.otherwise(1).cast("int")
 
-def title_code(title: str | Column) -> Column:
-    """Ordinal code of the job title, matched exactly.
 
-    Codes: Manager 7, Technique Leader 6, Senior Engineer 5, Engineer 4,
-    Assistant Engineer 3, Senior Staff 2; anything else 1.
-    """
-    t = _c(title)
-    return (
-        F.when(t == "Manager", 7)
-        .when(t == "Technique Leader", 6)
-        .when(t == "Senior Engineer", 5)
-        .when(t == "Engineer", 4)
-        .when(t == "Assistant Engineer", 3)
-        .when(t == "Senior Staff", 2)
-        .otherwise(1)
-    ).cast("int")
+def rating_code(rating: str | Column) -> Column:
+    """Ordinal code of the last performance rating, matched exactly: PIP, NULL,
+    unknown and differently cased or spaced values have code 1."""
+    return _code(_c(rating), RATING_CODES)
+
+
+def title_code(title: str | Column) -> Column:
+    """Ordinal code of the job title, matched exactly."""
+    return _code(_c(title), TITLE_CODES)
 
 
 # Multiplicative hash constant and the training threshold (70% of 2^32).

@@ -18,12 +18,12 @@ from collections.abc import Sequence
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler, VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staffwise.functions.measures import rating_code, split_label, title_code
+from staffwise.functions.measures import RATING_CODES, TITLE_CODES, rating_code, split_label, title_code
 from staffwise.operators.metrics import classification_metrics as _classification_metrics
 from staffwise.operators.metrics import exact_auc
 from staffwise.plans.tables import Workforce, workforce
@@ -77,33 +77,38 @@ def keyed_train_test_split(spark: SparkSession, source) -> DataFrame:
 
 # ---------------------------------------------------------------- encoders
 
+def _case_sql(column: str, codes: dict[str, int]) -> str:
+    cases = " ".join(f"WHEN '{value}' THEN {code}" for value, code in codes.items())
+    return f"CAST(CASE {column} {cases} ELSE 1 END AS INT)"
+
+
 CODES_SQL = (
-    "SELECT *, "
-    "CAST(CASE last_performance_rating WHEN 'S' THEN 5 WHEN 'A' THEN 4 WHEN 'B' THEN 3 "
-    "WHEN 'C' THEN 2 ELSE 1 END AS INT) AS rating_code, "
-    "CAST(CASE title WHEN 'Manager' THEN 7 WHEN 'Technique Leader' THEN 6 WHEN 'Senior Engineer' THEN 5 "
-    "WHEN 'Engineer' THEN 4 WHEN 'Assistant Engineer' THEN 3 WHEN 'Senior Staff' THEN 2 ELSE 1 END AS INT) "
-    "AS title_code FROM __THIS__"
+    f"SELECT *, {_case_sql('last_performance_rating', RATING_CODES)} AS rating_code, "
+    f"{_case_sql('title', TITLE_CODES)} AS title_code FROM __THIS__"
 )
 
 
-def encoder_stages(onehot_first: bool = True, numeric: Sequence[str] = NUMERIC_FEATURES,
-                   handle_invalid: str = "error") -> list:
+def fit_encoders(rows: DataFrame, onehot_first: bool = True, numeric: Sequence[str] = NUMERIC_FEATURES) -> PipelineModel:
     """Stages that turn model columns into a ``features`` vector: ordinal codes,
-    frequency indexes of sex and department, one-hot encoding without the last
-    category, and assembly."""
-    codes = SQLTransformer(statement=CODES_SQL)
-    indexer = StringIndexer(
-        inputCols=CATEGORICAL, outputCols=[f"{c}_index" for c in CATEGORICAL],
-        stringOrderType="frequencyDesc", handleInvalid=handle_invalid,
-    )
-    onehot = OneHotEncoder(
-        inputCols=[f"{c}_index" for c in CATEGORICAL], outputCols=[f"{c}_vec" for c in CATEGORICAL], dropLast=True
-    )
-    vecs = [f"{c}_vec" for c in CATEGORICAL]
-    inputs = vecs + list(numeric) if onehot_first else list(numeric) + vecs
-    assembler = VectorAssembler(inputCols=inputs, outputCol="features")
-    return [codes, indexer, onehot, assembler]
+    frequency indexes of sex and department, one-hot slots and assembly.
+
+    The last known category has no slot, and a category not among ``rows`` is all
+    zeros as well. A column with a single category has no slots.
+    """
+    indexed, encoded = [f"{c}_index" for c in CATEGORICAL], [f"{c}_vec" for c in CATEGORICAL]
+    fitted = Pipeline(stages=[
+        SQLTransformer(statement=CODES_SQL),
+        StringIndexer(inputCols=CATEGORICAL, outputCols=indexed, stringOrderType="frequencyDesc", handleInvalid="keep"),
+        OneHotEncoder(inputCols=indexed, outputCols=encoded, dropLast=True),
+    ]).fit(rows)
+    # The indexer counts unknown values as one more category, so the encoder drops that one.
+    slots = [
+        VectorSlicer(inputCol=vector, outputCol=f"{name}_slots", indices=list(range(len(known) - 1)))
+        for name, vector, known in zip(CATEGORICAL, encoded, fitted.stages[1].labelsArray) if len(known) > 1
+    ]
+    vectors = [slicer.getOutputCol() for slicer in slots]
+    inputs = vectors + list(numeric) if onehot_first else list(numeric) + vectors
+    return PipelineModel([*fitted.stages, *slots, VectorAssembler(inputCols=inputs, outputCol="features")])
 
 
 def eligible(df: DataFrame, numeric: Sequence[str] = NUMERIC_FEATURES) -> DataFrame:
@@ -117,38 +122,29 @@ def eligible(df: DataFrame, numeric: Sequence[str] = NUMERIC_FEATURES) -> DataFr
 def _encoded(wf: Workforce, onehot_first: bool = True, numeric: Sequence[str] = NUMERIC_FEATURES) -> DataFrame:
     """Encoders fitted on all model rows, applied to the eligible rows; adds the split."""
     frame = model_frame(wf)
-    encoders = Pipeline(stages=encoder_stages(onehot_first, numeric)).fit(frame)
-    out = encoders.transform(eligible(frame, numeric))
+    out = fit_encoders(frame, onehot_first, numeric).transform(eligible(frame, numeric))
     return out.withColumn("split", split_label("emp_no")).withColumn("label", F.col("label").cast("double"))
 
 
 def feature_vectors(spark: SparkSession, source) -> DataFrame:
     """Each eligible wide row's feature vector as an array of doubles.
 
-    The same layout as the encoder stages, written as one lazy plan: the
-    frequency indexes come from ``category_indexes`` (one row per distinct
-    value, joined to the rows), and the numbers of categories are one scalar
-    subquery attached as a column.
+    The same layout as ``fit_encoders``, written as one lazy plan: the frequency
+    indexes, one entry per distinct value, are attached to the rows as two maps.
     """
-    wf = workforce(spark, source)
-    frame = model_frame(wf)
+    frame = model_frame(workforce(spark, source))
     idx = _category_index_table(frame)
-    sizes = idx.groupBy().agg(
-        F.struct(
-            F.count_if(F.col("column_name") == "sex").alias("k_sex"),
-            F.count_if(F.col("column_name") == "dept_name").alias("k_dept"),
-        )
-    ).scalar()
-    rows = eligible(frame).withColumn("_k", sizes)
-    for c in CATEGORICAL:
-        lookup = idx.filter(F.col("column_name") == c).select(
-            F.col("value").alias(c), F.col("category_index").alias(f"{c}_index")
-        )
-        rows = rows.join(lookup, c, "left")
-
-    def one_hot(index: str, k) -> Column:
+    entry = F.struct("value", "category_index")
+    maps = idx.groupBy().agg(F.struct(*[
+        F.map_from_entries(F.collect_list(F.when(F.col("column_name") == c, entry))).alias(c) for c in CATEGORICAL
+    ])).scalar()
+    rows = eligible(frame).withColumn("_maps", maps)
+
+    def one_hot(name: str) -> Column:
+        known = F.col("_maps")[name]
+        index, k = F.element_at(known, F.col(name)), F.size(known)
         slots = F.when(k > 1, F.sequence(F.lit(0), k - 2)).otherwise(F.array().cast("array<int>"))
-        return F.transform(slots, lambda i: F.when(i == F.col(index), 1.0).otherwise(0.0))
+        return F.transform(slots, lambda i: F.when(i == index, 1.0).otherwise(0.0))
 
     numeric = F.array(
         F.col("no_of_projects").cast("double"),
@@ -158,7 +154,7 @@ def feature_vectors(spark: SparkSession, source) -> DataFrame:
         title_code("title").cast("double"),
         F.col("salary").cast("double"),
     )
-    features = F.concat(one_hot("sex_index", F.col("_k.k_sex")), one_hot("dept_name_index", F.col("_k.k_dept")), numeric)
+    features = F.concat(*[one_hot(name) for name in CATEGORICAL], numeric)
     return rows.select("emp_no", F.col("label").cast("double").alias("label"), features.alias("features"))
 
 
@@ -276,7 +272,8 @@ def evaluate(pred: DataFrame, model_name: str, split: str) -> DataFrame:
 
 
 def _model_tag(source) -> str:
-    return source if isinstance(source, str) else "warehouse"
+    """What a model was trained on: a source folder, a database or other named tables."""
+    return source if isinstance(source, str) else source.name
 
 
 def _record_run(spark: SparkSession, metrics: list[DataFrame], root: str, job: str, run_id: str,
@@ -295,8 +292,7 @@ def train_attrition_models(spark: SparkSession, source, root: str | None = None)
     only), evaluate them on train and test, save them, and return the metrics.
 
     Rows without tenure or projects are left out, counted and stored with the
-    metrics. Categories first seen in the test split map to all-zero one-hot
-    slots (indexers keep an extra, dropped, slot for them).
+    metrics. Categories first seen in the test split have all-zero one-hot slots.
     """
     wf = workforce(spark, source)
     root = storage_root(spark, root)
@@ -307,12 +303,12 @@ def train_attrition_models(spark: SparkSession, source, root: str | None = None)
     usable = eligible(frame)
     left_out = frame.count() - usable.count()
     train = usable.filter(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
-    test = usable.filter(F.col("split") == "test")
+    test = usable.filter(F.col("split") == "test").persist(StorageLevel.MEMORY_AND_DISK)
     metrics, paths = [], {}
     try:
+        encoders = fit_encoders(train)
         for name, clf in ((FOREST, forest()), (LOGISTIC, logistic())):
-            pipeline = Pipeline(stages=encoder_stages(True, handle_invalid="keep") + [clf])
-            fitted = pipeline.fit(train)
+            fitted = PipelineModel([*encoders.stages, clf.fit(encoders.transform(train))])
             paths[name] = store.save_model(spark, fitted, f"pipeline_{name}", _model_tag(source), root, run_id)
             metrics.append(evaluate(fitted.transform(train), name, "train"))
             metrics.append(evaluate(fitted.transform(test), name, "test"))
@@ -322,6 +318,7 @@ def train_attrition_models(spark: SparkSession, source, root: str | None = None)
         )
     finally:
         train.unpersist()
+        test.unpersist()
     return result
 
 
@@ -333,7 +330,7 @@ def train_attrition_stepwise(spark: SparkSession, source, root: str | None = Non
     run_id = new_run_id()
     enc = _encoded(wf, onehot_first=False).select("emp_no", "label", "features", "split")
     train = enc.filter(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
-    test = enc.filter(F.col("split") == "test")
+    test = enc.filter(F.col("split") == "test").persist(StorageLevel.MEMORY_AND_DISK)
     metrics = []
     try:
         for name, clf in ((FOREST, forest()), (LOGISTIC, logistic())):
@@ -344,6 +341,7 @@ def train_attrition_stepwise(spark: SparkSession, source, root: str | None = Non
         result = _record_run(spark, metrics, root, "stepwise", run_id, {})
     finally:
         train.unpersist()
+        test.unpersist()
     return result
 
 
@@ -356,8 +354,11 @@ def load_forest_pipeline(spark: SparkSession, source, root: str | None = None) -
     return PipelineModel.load(path)
 
 
+def score_with(model: PipelineModel, wf: Workforce) -> DataFrame:
+    """Scores of every eligible wide row."""
+    return scores(model.transform(eligible(model_frame(wf)).withColumn("label", F.col("label").cast("double"))))
+
+
 def score_employees(spark: SparkSession, source, root: str | None = None) -> DataFrame:
     """Score every eligible wide row with the saved forest pipeline."""
-    wf = workforce(spark, source)
-    model = load_forest_pipeline(spark, source, root)
-    return scores(model.transform(eligible(model_frame(wf)).withColumn("label", F.col("label").cast("double"))))
+    return score_with(load_forest_pipeline(spark, source, root), workforce(spark, source))

@@ -50,38 +50,48 @@ def missing_checks(columns) -> list[tuple[Column, str]]:
     return [(F.col(c).isNull(), f"missing_{c}") for c in columns]
 
 
-def type_keyed(raw: DataFrame, spec: TableSpec, row_checks=None, typed_columns=None,
-               parsed: dict[str, Column] | None = None) -> Ingested:
-    """Typing of a keyed table.
-
-    Exact repeated rows count once. A key that still has more than one
-    distinct row is rejected with all its rows ('conflicting_versions'). Rows
-    failing a row check (by default: a required value is missing) are
-    rejected too. Accepted keys are therefore never in the quarantine.
-
-    ``parsed`` names helper columns computed once per distinct row (such as
-    parsed dates) that checks and typed columns refer to. Acceptance is one
-    boolean expression, so the accepted rows are filtered in generated code;
-    the reason names are only built for rejected rows.
+def _keyed_checks(spec: TableSpec, row_checks) -> list[tuple[Column, str]]:
+    own = row_checks if row_checks is not None else missing_checks(spec.required)
+    return [(F.col("_versions") > 1, "conflicting_versions"), *own]
+
+
+def classify(rows: DataFrame, spec: TableSpec, row_checks=None, parsed: dict[str, Column] | None = None) -> DataFrame:
+    """Mark the rows of a keyed table that cannot be accepted (``_bad``).
+
+    ``rows`` are distinct rows with their number of ``_copies``. A key with more
+    than one of them is bad with all its rows, and so is a row failing a row check
+    (by default: a required value is missing). ``parsed`` names helper columns
+    computed once per distinct row (such as parsed dates) that checks and typed
+    columns refer to.
     """
-    cols = spec.column_names
-    # Placed by key first, equal rows and versions are counted without another shuffle.
-    distinct = count_versions(count_copies(raw.repartition(spec.key), cols, "_copies"), spec.key, "_versions")
-    if parsed:
-        distinct = distinct.withColumns(parsed)
-    checks = [(F.col("_versions") > 1, "conflicting_versions")]
-    checks += row_checks if row_checks is not None else missing_checks(spec.required)
+    versions = count_versions(rows, spec.key, "_versions").withColumns(parsed or {})
     bad = F.lit(False)
-    for cond, _ in checks:
+    for cond, _ in _keyed_checks(spec, row_checks):
         bad = bad | F.coalesce(cond, F.lit(False))
-    classified = distinct.withColumn("_bad", bad)
+    return versions.withColumn("_bad", bad)
+
+
+def split_classified(classified: DataFrame, spec: TableSpec, row_checks=None, typed_columns=None) -> Ingested:
+    """Typed and rejected rows. The reason names are only built for rejected rows."""
+    cols = spec.column_names
     accepted = classified.filter(~F.col("_bad")).select(typed_columns or cols)
-    rejected = classified.filter(F.col("_bad")).select(
-        *cols, F.array_join(reasons(*checks), ",").alias("reason"), F.col("_copies").alias("copies")
-    )
+    reason = F.array_join(reasons(*_keyed_checks(spec, row_checks)), ",").alias("reason")
+    rejected = classified.filter(F.col("_bad")).select(*cols, reason, F.col("_copies").alias("copies"))
     return Ingested(accepted, rejected, classified)
 
 
+def distinct_rows(raw: DataFrame, spec: TableSpec) -> DataFrame:
+    """Each distinct row once with its ``_copies``. Placed by key first, equal rows and
+    versions are counted without another shuffle."""
+    return count_copies(raw.repartition(spec.key), spec.column_names, "_copies")
+
+
+def type_keyed(raw: DataFrame, spec: TableSpec) -> Ingested:
+    """Typing of a keyed table: exact repeated rows count once, accepted keys are
+    never in the quarantine."""
+    return split_classified(classify(distinct_rows(raw, spec), spec), spec)
+
+
 def type_unkeyed(raw: DataFrame, spec: TableSpec) -> Ingested:
     """Typing of a table without a key: rows missing a required value are
     rejected; every other row is kept with its multiplicity."""
@@ -152,14 +162,22 @@ def employee_typed_columns(parsed_prefix: str | None = None) -> list[Column]:
     return [parsed(c).alias(c) if c in DATE_COLUMNS else F.col(c) for c in EMPLOYEES.column_names]
 
 
+PARSED = "_parsed_"
+
+
+def classify_employees(rows: DataFrame) -> DataFrame:
+    """``classify`` for employees; each date is parsed once per distinct row."""
+    parsed = {PARSED + c: parse_mdy(c) for c in DATE_COLUMNS}
+    return classify(rows, EMPLOYEES, employee_row_checks(PARSED), parsed)
+
+
+def split_employees(classified: DataFrame) -> Ingested:
+    return split_classified(classified, EMPLOYEES, employee_row_checks(PARSED), employee_typed_columns(PARSED))
+
+
 def type_employees(raw: DataFrame) -> Ingested:
-    """Typing of employees: version conflicts plus ``employee_row_checks``.
-    Each date is parsed once per distinct row."""
-    prefix = "_parsed_"
-    return type_keyed(
-        raw, EMPLOYEES, employee_row_checks(prefix), employee_typed_columns(prefix),
-        parsed={prefix + c: parse_mdy(c) for c in DATE_COLUMNS},
-    )
+    """Typing of employees: version conflicts plus ``employee_row_checks``."""
+    return split_employees(classify_employees(distinct_rows(raw, EMPLOYEES)))
 
 
 TYPERS = {
@@ -198,7 +216,9 @@ class Workforce:
     """The six typed tables and the frames derived from them."""
 
     def __init__(self, departments, titles, employees, dept_emp, dept_manager, salaries,
-                 dept_emp1: DataFrame | None = None):
+                 dept_emp1: DataFrame | None = None, name: str = "tables"):
+        #: Names the data, so that models are found again by what they were trained on.
+        self.name = name
         self.departments = departments
         self.titles = titles
         self.employees = employees
@@ -211,19 +231,19 @@ class Workforce:
     def from_raw(cls, spark: SparkSession, source_dir: str, fmt: str = "parquet") -> "Workforce":
         """Type the raw tables of ``source_dir`` lazily."""
         raw = read_all_raw(spark, source_dir, fmt)
-        return cls.from_raw_frames(raw)
+        return cls.from_raw_frames(raw, source_dir)
 
     @classmethod
-    def from_raw_frames(cls, raw: dict[str, DataFrame]) -> "Workforce":
-        typed = {name: TYPERS[name](raw[name]).accepted for name in RAW_TABLES}
-        return cls(**typed)
+    def from_raw_frames(cls, raw: dict[str, DataFrame], name: str = "tables") -> "Workforce":
+        typed = {table: TYPERS[table](raw[table]).accepted for table in RAW_TABLES}
+        return cls(**typed, name=name)
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> "Workforce":
         """The typed tables stored by the warehouse refresh."""
         names = ["departments", "titles", "employees", "dept_emp", "dept_manager", "salaries"]
         frames = {n: spark.table(f"{database}.{n}") for n in names}
-        return cls(**frames, dept_emp1=spark.table(f"{database}.dept_emp1"))
+        return cls(**frames, dept_emp1=spark.table(f"{database}.dept_emp1"), name=database)
 
     @cached_property
     def dept_emp1(self) -> DataFrame:
