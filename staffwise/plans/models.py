@@ -18,12 +18,14 @@ from collections.abc import Sequence
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler, VectorSlicer
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staffwise.functions.measures import RATING_CODES, TITLE_CODES, rating_code, split_label, title_code
+from staffwise.functions.measures import RATING_CODES, TITLE_CODES, rating_code, split_hash, split_label, title_code
 from staffwise.operators.metrics import classification_metrics as _classification_metrics
 from staffwise.operators.metrics import exact_auc
 from staffwise.plans.tables import Workforce, workforce
@@ -36,6 +38,7 @@ MODEL_COLUMNS = [
 ]
 CATEGORICAL = ["sex", "dept_name"]
 NUMERIC_FEATURES = ["no_of_projects", "rating_code", "age", "tenure_years", "title_code", "salary"]
+WITHOUT_TENURE = [c for c in NUMERIC_FEATURES if c != "tenure_years"]
 FOREST = "random_forest"
 LOGISTIC = "logistic_regression"
 SEED = 42
@@ -119,11 +122,13 @@ def eligible(df: DataFrame, numeric: Sequence[str] = NUMERIC_FEATURES) -> DataFr
     return df.filter(cond)
 
 
-def _encoded(wf: Workforce, onehot_first: bool = True, numeric: Sequence[str] = NUMERIC_FEATURES) -> DataFrame:
-    """Encoders fitted on all model rows, applied to the eligible rows; adds the split."""
+def _encoded(wf: Workforce, onehot_first: bool = True,
+             numeric: Sequence[str] = NUMERIC_FEATURES) -> tuple[PipelineModel, DataFrame]:
+    """Encoders fitted on all model rows, and the eligible rows with features and split."""
     frame = model_frame(wf)
-    out = fit_encoders(frame, onehot_first, numeric).transform(eligible(frame, numeric))
-    return out.withColumn("split", split_label("emp_no")).withColumn("label", F.col("label").cast("double"))
+    encoders = fit_encoders(frame, onehot_first, numeric)
+    out = encoders.transform(eligible(frame, numeric))
+    return encoders, out.withColumn("split", split_label("emp_no")).withColumn("label", F.col("label").cast("double"))
 
 
 def feature_vectors(spark: SparkSession, source) -> DataFrame:
@@ -226,7 +231,7 @@ def scores(pred: DataFrame) -> DataFrame:
 
 
 def _fit_and_score(wf: Workforce, classifier, numeric=NUMERIC_FEATURES) -> DataFrame:
-    enc = _encoded(wf, True, numeric)
+    _, enc = _encoded(wf, True, numeric)
     train = enc.filter(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = classifier.fit(train)
@@ -247,8 +252,7 @@ def attrition_logistic_regression(spark: SparkSession, source) -> DataFrame:
 
 def attrition_forest_without_tenure(spark: SparkSession, source) -> DataFrame:
     """The random forest without the tenure feature, which leaks the label."""
-    numeric = [c for c in NUMERIC_FEATURES if c != "tenure_years"]
-    return _fit_and_score(workforce(spark, source), forest(), numeric)
+    return _fit_and_score(workforce(spark, source), forest(), WITHOUT_TENURE)
 
 
 # ---------------------------------------------------------------- training jobs
@@ -328,7 +332,8 @@ def train_attrition_stepwise(spark: SparkSession, source, root: str | None = Non
     wf = workforce(spark, source)
     root = storage_root(spark, root)
     run_id = new_run_id()
-    enc = _encoded(wf, onehot_first=False).select("emp_no", "label", "features", "split")
+    _, enc = _encoded(wf, onehot_first=False)
+    enc = enc.select("emp_no", "label", "features", "split")
     train = enc.filter(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
     test = enc.filter(F.col("split") == "test").persist(StorageLevel.MEMORY_AND_DISK)
     metrics = []
@@ -362,3 +367,91 @@ def score_with(model: PipelineModel, wf: Workforce) -> DataFrame:
 def score_employees(spark: SparkSession, source, root: str | None = None) -> DataFrame:
     """Score every eligible wide row with the saved forest pipeline."""
     return score_with(load_forest_pipeline(spark, source, root), workforce(spark, source))
+
+
+# ---------------------------------------------------------------- model studies
+
+#: Rows among which values are exchanged when a column is scrambled.
+SCRAMBLE_ROWS = 100_000
+
+
+def scrambled(rows: DataFrame, columns: Sequence[str], groups: int = 1) -> DataFrame:
+    """Each row once as it is (``scrambled`` NULL), and once for each of ``columns`` with
+    that column's value taken from another row.
+
+    Rows fall into random groups, stand in random order there, and each takes the value
+    of the next one, so every value is used exactly once and no group grows with the data.
+    """
+    group = F.pmod(F.xxhash64("emp_no", F.lit("group")), F.lit(groups))
+    order = Window.partitionBy(group).orderBy(F.xxhash64("emp_no", F.lit("order")))
+    values = F.struct(*columns)
+    following = F.coalesce(F.lead(values).over(order), F.first(values).over(order))
+
+    def version(name: str | None) -> Column:
+        fields = [F.col(f"following.{c}").alias(c) if c == name else F.col(c) for c in rows.columns]
+        return F.struct(F.lit(name).cast("string").alias("scrambled"), *fields)
+
+    return rows.withColumn("following", following).select(F.inline(F.array(*[version(c) for c in (None, *columns)])))
+
+
+def attrition_drivers(spark: SparkSession, source, root: str | None = None) -> DataFrame:
+    """How much the AUC of the forest without tenure drops on test rows when one column is scrambled."""
+    root = storage_root(spark, root)
+    columns = [c for c in MODEL_COLUMNS if c not in ("label", "tenure_years")]
+    encoders, enc = _encoded(workforce(spark, source), numeric=WITHOUT_TENURE)
+    enc = enc.select("emp_no", "label", "split", "features", *columns).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = PipelineModel([*encoders.stages, forest().fit(enc.filter("split = 'train'"))])
+        test = enc.filter("split = 'test'").select("emp_no", "label", *columns)
+        versions = scrambled(test, columns, 1 + test.count() // SCRAMBLE_ROWS)
+        scored = model.transform(versions.withColumn("tenure_years", F.lit(None).cast("int"))).select(
+            "scrambled", "label", vector_to_array("probability").getItem(1).alias("probability"))
+        scored = spark.read.parquet(store.write_version(scored, f"{root}/attrition_drivers", new_run_id()))
+    finally:
+        enc.unpersist()
+    base = exact_auc(scored.filter("scrambled IS NULL"), "probability").first().auc
+    aucs = [(c, base, exact_auc(scored.filter(F.col("scrambled") == c), "probability").first().auc) for c in columns]
+    drops = spark.createDataFrame(aucs, "column_name string, base_auc double, shuffled_auc double").withColumn(
+        "auc_drop", F.col("base_auc") - F.col("shuffled_auc"))
+    # One row per column of the model.
+    return drops.withColumn("driver_rank", F.row_number().over(Window.orderBy(F.desc("auc_drop"), "column_name")))
+
+
+LOGISTIC_SETTINGS = [(0.3, 0.8), (0.03, 0.8), (0.003, 0.8), (0.003, 0.0)]
+FOREST_DEPTHS = [5, 10]
+
+
+def tune_attrition_models(spark: SparkSession, source, root: str | None = None) -> DataFrame:
+    """Cross-validate classifier settings without the tenure feature, and save the best.
+
+    The three folds come from the hash that splits train from test. The best setting
+    is refitted on all training rows, tested, and saved with its encoders."""
+    line, trees = logistic(), forest()
+    grids = [
+        (LOGISTIC, line, [{line.regParam: reg, line.elasticNetParam: net} for reg, net in LOGISTIC_SETTINGS]),
+        (FOREST, trees, [{trees.maxDepth: depth} for depth in FOREST_DEPTHS]),
+    ]
+    area = BinaryClassificationEvaluator(rawPredictionCol="probability", metricName="areaUnderROC", numBins=0)
+    encoders, enc = _encoded(workforce(spark, source), numeric=WITHOUT_TENURE)
+    fold = (split_hash("emp_no") % 3).cast("int").alias("fold")
+    enc = enc.select("emp_no", "label", "features", "split", fold).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        train, rows, best = enc.filter("split = 'train'"), [], {}
+        for name, classifier, grid in grids:
+            search = CrossValidator(estimator=classifier, estimatorParamMaps=grid, evaluator=area, numFolds=3,
+                                    foldCol="fold", parallelism=2)
+            found = search.fit(train)
+            best[name] = found.bestModel
+            for setting, auc in zip(grid, found.avgMetrics):
+                values = {param.name: value for param, value in setting.items()}
+                rows.append([len(rows) + 1, name, values.get("regParam"), values.get("elasticNetParam"),
+                             values.get("maxDepth"), float(auc), False, None])
+        chosen = max(rows, key=lambda row: (row[5], -row[0]))
+        model = best[chosen[1]]
+        tested = exact_auc(scores(model.transform(enc.filter("split = 'test'"))), "probability").first().auc
+        chosen[6:] = [True, tested]
+    finally:
+        enc.unpersist()
+    store.save_model(spark, PipelineModel([*encoders.stages, model]), "tuned", _model_tag(source), root)
+    return spark.createDataFrame(rows, "candidate int, model string, reg_param double, elastic_net double, max_depth int, "
+                                       "mean_auc double, chosen boolean, test_auc double")

@@ -467,3 +467,61 @@ def salary_band_attrition(spark: SparkSession, source) -> DataFrame:
     return bands.join(counts, "salary_band", "left").select(
         "salary_band", "upper_salary", F.coalesce("employees", zero).alias("employees"), F.coalesce("leavers", zero).alias("leavers"),
         F.try_divide("leavers", "employees").alias("attrition_rate"))
+
+
+def headcount_by_month(spark: SparkSession, source) -> DataFrame:
+    """Hires, leavers, staff and yearly turnover per department and calendar month.
+
+    Months run from the earliest hire to the as-of date, those without any change
+    included. Leavers without a leaving date are left out. Turnover is the leavers of
+    twelve months by their mean headcount; NULL in the first eleven months.
+    """
+    wf = workforce(spark, source)
+    hired, gone = F.trunc("hire_date", "month"), F.when(F.col("left2") == 1, F.trunc("last_date", "month"))
+
+    def move(month, hires: int, leavers: int, change: int):
+        return F.struct(month.alias("month"), F.lit(hires).alias("hires"), F.lit(leavers).alias("leavers"), F.lit(change).alias("change"))
+
+    # Someone whose leaving date lies before the hire date never adds to the headcount.
+    moves = (
+        wf.employees.filter((F.col("left2") != 1) | F.col("last_date").isNotNull()).join(wf.dept_emp1, "emp_no")
+        .select("dept_no", F.inline(F.array(
+            move(hired, 1, 0, 1), move(gone, 0, 1, 0), move(F.when(gone.isNotNull(), F.greatest(hired, gone)), 0, 0, -1))))
+        .filter(F.col("month").isNotNull())
+        .groupBy("dept_no", "month").agg(*[F.sum(c).alias(c) for c in ("hires", "leavers", "change")])
+    )
+    span = wf.employees.agg(F.struct(
+        F.trunc(F.min("hire_date"), "month").alias("first"),
+        F.trunc(F.greatest(F.max("hire_date"), F.max("last_date")), "month").alias("last"))).scalar()
+    months = wf.departments.withColumn("span", span).select(
+        "dept_no", "dept_name", F.explode(F.sequence("span.first", "span.last", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    by_month = Window.partitionBy("dept_no").orderBy("month")
+    year = by_month.rowsBetween(-11, 0)
+    zero = F.lit(0).cast("bigint")
+    counts = months.join(moves, ["dept_no", "month"], "left").select(
+        "dept_no", "dept_name", "month", F.coalesce("hires", zero).alias("hires"), F.coalesce("leavers", zero).alias("leavers"),
+        F.coalesce(F.sum("change").over(by_month), zero).alias("headcount"))
+    turnover = F.try_divide(F.sum("leavers").over(year), F.avg("headcount").over(year))
+    return counts.withColumn("turnover_12m", F.when(F.row_number().over(by_month) >= 12, turnover))
+
+
+def retention_curves(spark: SparkSession, source) -> DataFrame:
+    """Kaplan-Meier estimate, per department, of the share of staff still employed
+    after each length of service at which someone left.
+
+    People still employed count as at risk up to their service so far. Leavers
+    without a leaving date and people with negative service are left out.
+    """
+    wf = workforce(spark, source)
+    left = F.col("left2") == 1
+    days = F.datediff(F.when(left, F.col("last_date")).otherwise(F.col("as_of_date")), "hire_date")
+    lengths = (
+        wf.with_as_of(wf.employee_departments).select("dept_name", days.alias("tenure_days"), left.alias("left"))
+        .filter("tenure_days >= 0").groupBy("dept_name", "tenure_days")
+        .agg(F.count(F.lit(1)).alias("people"), F.count_if("left").alias("leavers"))
+    )
+    # The windows run over distinct lengths of service, not over people.
+    longest_first = Window.partitionBy("dept_name").orderBy(F.desc("tenure_days"))
+    at_risk = lengths.withColumn("at_risk", F.sum("people").over(longest_first)).filter("leavers > 0")
+    staying = F.product(1 - F.col("leavers") / F.col("at_risk")).over(Window.partitionBy("dept_name").orderBy("tenure_days"))
+    return at_risk.select("dept_name", "tenure_days", "at_risk", "leavers", staying.alias("retained"))

@@ -16,7 +16,7 @@ from staffwise.sources.spec import TableSpec
 CORRUPT = "_raw_line"
 
 
-def _reader(spark: SparkSession, spec: TableSpec, quote: str | None, sep: str):
+def _reader(spark: SparkSession, spec: TableSpec, quote: str | None, sep: str, multi_line: bool):
     schema = T.StructType(spec.schema.fields + [T.StructField(CORRUPT, T.StringType(), True)])
     reader = (
         spark.read.schema(schema)
@@ -26,17 +26,22 @@ def _reader(spark: SparkSession, spec: TableSpec, quote: str | None, sep: str):
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT)
         .option("encoding", "UTF-8")
-        .option("multiLine", False)
+        .option("multiLine", multi_line)
     )
+    if quote:
+        reader = reader.option("escape", quote)  # a quote inside quoted text is doubled
     # An empty quote character turns quoting off, so quotes stay literal.
     return reader.option("quote", quote if quote is not None else "")
 
 
 def load_csv_with_rejects(spark: SparkSession, path: str, spec: TableSpec, quote: str | None = '"',
-                          sep: str = ",") -> tuple[DataFrame, DataFrame]:
+                          sep: str = ",", multi_line: bool = False) -> tuple[DataFrame, DataFrame]:
     """(rows, rejects): rows in the raw schema of ``spec``; rejects hold the raw
-    line (and whatever fields parsed) of every row that could not be read into it."""
-    df = _reader(spark, spec, quote, sep).csv(path)
+    line (and whatever fields parsed) of every row that could not be read into it.
+
+    ``multi_line`` allows line breaks inside quoted text; each file is then read by
+    one task, so large tables should come as several files."""
+    df = _reader(spark, spec, quote, sep, multi_line).csv(path)
     # A trailing carriage return (CRLF files) is not part of the last value.
     last = spec.column_names[-1]
     if isinstance(dict(spec.columns)[last], T.StringType):

@@ -4,8 +4,10 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from staffwise.operators import distribution as D
+from staffwise.operators.profile import numeric_profile
 from staffwise.operators.quantiles import exact_quantiles
 from staffwise.plans import profiling
 from staffwise.plans.sql import reference_sql
@@ -43,6 +45,22 @@ def test_exact_quantiles_match_numpy_with_small_accuracy(spark):
             assert math.isclose(got[p], float(np.quantile(clean, p)), rel_tol=1e-12, abs_tol=1e-9)
 
 
+@pytest.mark.parametrize("rows", [1, 2, 3, 7, 20, 150_000])
+def test_exact_quantiles_of_any_number_of_rows(spark, rows):
+    xs = np.random.default_rng(rows).integers(0, 3 * rows, rows)
+    df = spark.range(1).select(F.explode(F.lit(xs)).alias("x")) if rows < 100 else spark.range(rows).select((F.col("id") * 7919 % 100_003).alias("x"))
+    values = xs if rows < 100 else np.arange(rows) * 7919 % 100_003
+    got = {r.prob: r.quantile for r in exact_quantiles(df, ["x"], [0.01, 0.25, 0.5, 0.75, 0.99]).collect()}
+    for p, quantile in got.items():
+        assert math.isclose(quantile, float(np.quantile(values, p)), rel_tol=1e-12, abs_tol=1e-9)
+
+
+def test_cardinality_tells_large_integers_apart(spark):
+    big = 2**53
+    df = spark.createDataFrame([(big,), (big + 1,), (big + 1,), (2**63 - 1,), (2**63 - 2,), (None,)], "k bigint")
+    assert numeric_profile(df).first().cardinality == 4
+
+
 def test_exact_quantiles_of_empty_column_are_null(spark):
     df = spark.createDataFrame([(None,), (None,)], "x double")
     rows = exact_quantiles(df, ["x"], [0.5]).collect()
