@@ -439,7 +439,7 @@ def tune_attrition_models(spark: SparkSession, source, root: str | None = None)
         train, rows, best = enc.filter("split = 'train'"), [], {}
         for name, classifier, grid in grids:
             search = CrossValidator(estimator=classifier, estimatorParamMaps=grid, evaluator=area, numFolds=3,
-                                    foldCol="fold", parallelism=2)
+                                    foldCol="fold", parallelism=4)
             found = search.fit(train)
             best[name] = found.bestModel
             for setting, auc in zip(grid, found.avgMetrics):

@@ -10,6 +10,7 @@ shared storage. Checkpoints go to the folder the cluster names in
 from __future__ import annotations
 
 import datetime as _dt
+import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -42,7 +43,12 @@ def storage_root(spark: SparkSession, root: str | None = None) -> str:
     configured = spark.conf.get(STORAGE_CONF, None)
     if configured:
         return configured.rstrip("/")
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    # Left unset, the warehouse is a folder where the driver was started, which executors on other machines lack.
+    unset = warehouse.removeprefix("file:") == f"{os.getcwd()}/spark-warehouse"
+    if unset and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set {STORAGE_CONF} or spark.sql.warehouse.dir to shared storage")
+    return warehouse
 
 
 def checkpoint_root(spark: SparkSession) -> str:

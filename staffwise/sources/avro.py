@@ -72,22 +72,22 @@ def publish_avro(spark: SparkSession, df: DataFrame, database: str, name: str, f
     schema_dir = f"{folder}/schema"
     data_dir = f"{folder}/data"
     spark.createDataFrame([(schema_json,)], "value string").coalesce(1).write.text(schema_dir)
+    schema_file = spark.read.text(schema_dir).inputFiles()[0]
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
+    # An earlier table stays until the new files are complete.
     if _write_avro(df, schema_json, data_dir):
-        spark.sql(
-            f"CREATE TABLE `{database}`.`{name}` USING avro "
-            f"OPTIONS (path '{data_dir}', avroSchema '{schema_json.replace(chr(39), chr(92) + chr(39))}')"
-        )
+        spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
+        spark.sql(f"CREATE TABLE `{database}`.`{name}` USING avro OPTIONS (path '{data_dir}', avroSchemaUrl '{schema_file}')")
     elif spark.conf.get("spark.sql.catalogImplementation", "in-memory") == "hive":
         spark.sql("SET hive.exec.compress.output=true")
         spark.sql("SET avro.output.codec=snappy")
-        schema_file = spark.read.text(schema_dir).inputFiles()[0]
         spark.sql(
-            f"CREATE EXTERNAL TABLE `{database}`.`{name}` STORED AS AVRO LOCATION '{data_dir}' "
+            f"CREATE EXTERNAL TABLE `{database}`.`{name}_arriving` STORED AS AVRO LOCATION '{data_dir}' "
             f"TBLPROPERTIES ('avro.schema.url'='{schema_file}')"
         )
-        df.write.insertInto(f"{database}.{name}", overwrite=False)
+        df.write.insertInto(f"{database}.{name}_arriving", overwrite=False)
+        spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
+        spark.sql(f"ALTER TABLE `{database}`.`{name}_arriving` RENAME TO `{database}`.`{name}`")
     else:
         raise AvroUnavailable(
             "Avro output needs the spark-avro module (org.apache.spark:spark-avro) on the classpath "

@@ -104,7 +104,10 @@ def test_avro_needs_the_avro_module(spark, small, scratch):
     df = spark.read.parquet(f"{small}/departments.parquet")
     with pytest.raises(AvroUnavailable):
         from staffwise.sources.avro import publish_avro
+        spark.sql("CREATE DATABASE IF NOT EXISTS avro_test")
+        df.write.saveAsTable("avro_test.departments")
         publish_avro(spark, df, "avro_test", "departments", os.path.join(_root(scratch), "av"))
+    assert spark.table("avro_test.departments").count() == df.count()  # the earlier table is still there
 
 
 def test_avro_schema_keeps_types_and_nulls():
