@@ -146,3 +146,15 @@ def test_training_job_saves_pipelines_that_score_identically(spark, small, scrat
     frame = models.eligible(models.model_frame(models.workforce(spark, small)))
     rescored = sorted(models.scores(reloaded.transform(frame.selectExpr("*", "CAST(label AS DOUBLE) AS l").drop("label").withColumnRenamed("l", "label"))).collect())
     assert rescored == first
+
+
+def test_encoders_give_unseen_and_last_categories_no_slot(spark):
+    # Made-up model rows: three departments and one sex.
+    schema = "sex string, dept_name string, last_performance_rating string, title string, no_of_projects int, age int, tenure_years int, salary int"
+    rest = ("A", "Manager", 3, 40, 5, 100)
+    train = spark.createDataFrame([("M", name, *rest) for name in ("a", "a", "a", "b", "b", "c")], schema)
+    encoders = models.fit_encoders(train)
+    out = encoders.transform(spark.createDataFrame([("M", name, *rest) for name in ("a", "b", "c", "new")], schema))
+    numbers = [3.0, 4.0, 40.0, 5.0, 7.0, 100.0]
+    got = {row.dept_name: list(row.features.toArray()) for row in out.collect()}
+    assert got == {"a": [1.0, 0.0, *numbers], "b": [0.0, 1.0, *numbers], "c": [0.0, 0.0, *numbers], "new": [0.0, 0.0, *numbers]}
