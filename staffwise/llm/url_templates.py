@@ -2,9 +2,11 @@
 
 The paths of a host form a tree. A segment that few addresses share is a variable
 part and becomes a wildcard; the branches left are templates such as ``/en/*``. The
-rules' own verdicts label the addresses that they cover, and a template is blocked
-when its labelled addresses are blocked almost purely. Branches whose labels don't
-differ more than chance from those beside them are judged together.
+rules' own verdicts label the addresses that they cover. A small section with labels
+stays apart from sections without, so a rule for ``/es/`` says nothing of ``/de/``. A
+template is blocked when the rules block almost all of its addresses; those that no
+rule covers count against it. Branches whose blocked shares don't differ more than
+chance from those beside them are judged together.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ RULES = [
 DEPTH = 4
 #: A segment stays as it is from this share of its branch's addresses on, and this many.
 LEAST_SHARE, LEAST_COUNT = 0.02, 5
-#: A template's blocked share is taken with so many more labelled addresses, half of them blocked; it must reach this purity.
+#: A template's blocked share is taken with so many more addresses, half of them blocked; it must reach this purity.
 SMOOTHING, LEAST_PURITY = 4.0, 0.8
 #: Standard errors within which two branches count as alike.
 ALIKE = 2.0
@@ -53,8 +55,9 @@ def matching_rule(host: Column, path: Column, rules: list) -> Column:
 def path_templates(paths: DataFrame) -> DataFrame:
     """The template of each distinct ``host`` and ``path``: variable segments become ``*``, level by level.
 
-    ``paths`` has host, path and the counts n, labelled and blocked. Each level is
-    written, as the next one reads it twice.
+    ``paths`` has host, path and the counts n, labelled and blocked. A section, which
+    has paths below it, stays as it is if it has labels and others beside it lack them.
+    Each level is written, as the next one reads it twice.
     """
     space = Workspace(paths.sparkSession, "url-templates")
     cut = F.split(F.col("path"), "/", DEPTH + 1)
@@ -62,10 +65,14 @@ def path_templates(paths: DataFrame) -> DataFrame:
     for level in range(1, DEPTH + 1):
         tree = space.keep(tree, "level")
         tree = tree.withColumn("segment", F.get("segments", F.lit(level)))
-        branch = tree.groupBy("host", "template", "segment").agg(F.sum("n").alias("own"))
-        whole = branch.groupBy("host", "template").agg(F.sum("own").alias("whole"))
+        branch = tree.groupBy("host", "template", "segment").agg(
+            F.sum("n").alias("own"), F.sum("labelled").alias("labelled"), F.max(F.size("segments") > level + 1).alias("section"))
+        unlabelled = F.when(F.col("segment").isNotNull(), F.col("own") - F.col("labelled"))
+        whole = branch.groupBy("host", "template").agg(F.sum("own").alias("whole"), F.sum(unlabelled).alias("unlabelled"))
+        common = (F.col("own") >= LEAST_COUNT) & (F.col("own") >= LEAST_SHARE * F.col("whole"))
+        apart = F.col("section") & (F.col("labelled") > 0) & (F.col("unlabelled") > 0)
         literal = (branch.join(whole, ["host", "template"])
-                   .filter((F.col("own") >= LEAST_COUNT) & (F.col("own") >= LEAST_SHARE * F.col("whole")) & F.col("segment").isNotNull())
+                   .filter((common | apart) & F.col("segment").isNotNull())
                    .select("host", "template", "segment", F.lit(True).alias("literal")))
         step = F.when(F.col("segment").isNull(), "").when(F.col("literal"), F.concat(F.lit("/"), "segment")).otherwise("/*")
         tree = tree.join(literal, ["host", "template", "segment"], "left").withColumn("template", F.concat("template", step)).drop("literal")
@@ -73,15 +80,15 @@ def path_templates(paths: DataFrame) -> DataFrame:
 
 
 def template_verdicts(tree: DataFrame) -> DataFrame:
-    """Per host and template: smoothed blocked share of its labelled addresses, and the verdict."""
-    counts = tree.groupBy("host", "template").agg(*[F.sum(name).alias(name) for name in ("labelled", "blocked")])
+    """Per host and template: smoothed share of its addresses that the rules block, and the verdict."""
+    counts = tree.groupBy("host", "template").agg(*[F.sum(name).alias(name) for name in ("n", "blocked")])
     branch = F.regexp_replace("template", "/[^/]*$", "")
-    beside = counts.groupBy("host", branch.alias("branch")).agg(F.sum("labelled").alias("all_labelled"), F.sum("blocked").alias("all_blocked"))
-    own, around = F.try_divide("blocked", "labelled"), F.try_divide("all_blocked", "all_labelled")
-    alike = F.abs(own - around) <= ALIKE * F.sqrt(F.try_divide(around * (1 - around), F.col("labelled")))  # null without labels
+    beside = counts.groupBy("host", branch.alias("branch")).agg(F.sum("n").alias("all_n"), F.sum("blocked").alias("all_blocked"))
+    own, around = F.col("blocked") / F.col("n"), F.col("all_blocked") / F.col("all_n")
+    alike = F.abs(own - around) <= ALIKE * F.sqrt(around * (1 - around) / F.col("n"))
     merged = counts.withColumn("branch", branch).join(beside, ["host", "branch"])
-    blocked, labelled = (F.when(alike, F.col(f"all_{name}")).otherwise(F.col(name)) for name in ("blocked", "labelled"))
-    return merged.withColumn("purity", (blocked + SMOOTHING / 2) / (labelled + SMOOTHING)).select(
+    blocked, n = (F.when(alike, F.col(f"all_{name}")).otherwise(F.col(name)) for name in ("blocked", "n"))
+    return merged.withColumn("purity", (blocked + SMOOTHING / 2) / (n + SMOOTHING)).select(
         "host", "template", "purity", F.when(F.col("purity") >= LEAST_PURITY, "block").otherwise("allow").alias("template_verdict"))
 
 

@@ -205,6 +205,24 @@ def test_url_rules_and_templates(spark):
     assert (found[200].verdict, found[200].template) == ("allow", "/en/*") and len(found) == len(rows)
 
 
+def test_blocked_sections_do_not_taint_those_beside_them(spark):
+    urls = [f"http://shop.net/{section}/{k}" for section in ["es", *(f"s{n}" for n in range(59))] for k in range(100)]
+    urls += [f"http://small.net/{section}/{k}" for section, count in (("es", 4), ("fr", 4), ("de", 4), ("en", 20)) for k in range(count)]
+    urls += [f"http://big.net/{section}/{k}" for section, count in (("es", 15), ("fr", 15), ("de", 2), ("en", 2000)) for k in range(count)]
+    found = url_templates.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).collect()
+    assert len(found) == len(urls)
+    assert all((row.verdict == "block") == row.path.startswith(("/es/", "/fr/")) for row in found)
+
+
+def test_pages_beside_almost_only_blocked_ones_are_blocked(spark):
+    rules = [("shop.net", f"/item/{k}", "block") for k in range(10, 97)]
+    paths = [f"/item/{k}" for k in range(10, 100)] + [f"/news/{k}" for k in range(50)]
+    pages = spark.createDataFrame([(k, f"http://shop.net{path}") for k, path in enumerate(paths)], "page_id long, url string")
+    found = {row.path: row for row in url_templates.judge_urls(pages, rules).collect()}
+    assert (found["/item/98"].rule, found["/item/98"].verdict, found["/item/98"].template) == (None, "block", "/item/*")
+    assert found["/news/7"].verdict == "allow"
+
+
 def test_rank_queue_encodes_like_tiktoken(docs, empty):
     import tiktoken
 
