@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from staffwise.llm.storage import Workspace, shared_folder
 
+#: Beside an index's data, where Spark's readers skip it: the file that holds its number of buckets.
+BUCKETS_FILE = "_buckets"
+
 #: Space, tab, line feed, vertical tab, form feed and carriage return.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
@@ -37,21 +40,49 @@ def preference(length: Column, doc_id: Column) -> Column:
     return F.struct(length.alias("length"), doc_id.isNotNull().alias("named"), (-doc_id).alias("negative_id"))
 
 
+def settled_buckets(spark: SparkSession, folder: str, buckets: int | None) -> int:
+    """The number of buckets that the index in ``folder`` was written with; a new index gets ``buckets``, which is stored."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, BUCKETS_FILE)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(path):
+        stored = files.open(path)
+        try:
+            return int(stored.readUTF())
+        finally:
+            stored.close()
+    if buckets is None:
+        if files.exists(path.getParent()) and len(files.listStatus(path.getParent())):
+            raise ValueError(f"{folder} holds files but not its number of buckets; pass the number it was written with as buckets")
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    new = files.create(path, False)
+    try:
+        new.writeUTF(str(buckets))
+    finally:
+        new.close()
+    return buckets
+
+
 class DigestIndex:
     """The table of known texts: digest, keep_id (the document that stays) and its length.
 
     ``table`` and ``folder`` name a new or an earlier index; without them a new one
     is made in the shared folder. An earlier folder is registered again if the
-    session's catalog has forgotten it.
+    session's catalog has forgotten it, with the number of buckets it was written
+    with: under another number, joins would look for digests in the wrong files.
+    ``buckets`` is for a new index, or an earlier one that doesn't hold its number.
     """
 
     def __init__(self, spark: SparkSession, table: str | None = None, folder: str | None = None, buckets: int | None = None):
         self.spark = spark
         name = f"digest_index_{uuid.uuid4().hex}"
         self.table = table or name
+        if spark.catalog.tableExists(self.table):
+            about = spark.sql(f"DESCRIBE TABLE EXTENDED {self.table}").filter("col_name = 'Num Buckets'").first()
+            self.buckets = int(about.data_type)
+            return
         folder = folder or f"{shared_folder(spark)}/{self.table}"
-        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table} (digest BINARY, keep_id BIGINT, length INT) USING parquet "
+        self.buckets = settled_buckets(spark, folder, buckets)
+        spark.sql(f"CREATE TABLE {self.table} (digest BINARY, keep_id BIGINT, length INT) USING parquet "
                   f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION '{folder}'")
 
     def rows(self) -> DataFrame:

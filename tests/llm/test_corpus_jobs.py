@@ -148,6 +148,32 @@ def test_exact_copies_and_the_index_of_earlier_texts(spark, docs, empty):
     assert exact_dedup.classify_copies(empty, exact_dedup.DigestIndex(spark)).count() == 0
 
 
+def test_index_is_known_again_under_another_partition_setting(spark):
+    folder = Workspace(spark, "test").folder("index")
+    texts = spark.range(1000).selectExpr("id doc_id", "concat('text ', id) text")
+    settings = {"spark.sql.shuffle.partitions": "4", "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        first = exact_dedup.DigestIndex(spark, "index_before", folder)
+        assert exact_dedup.new_documents(texts, first).count() == 1000
+        spark.conf.set("spark.sql.shuffle.partitions", "7")
+        again = exact_dedup.DigestIndex(spark, "index_after", folder)
+        assert exact_dedup.new_documents(texts, again).count() == 0
+        assert (again.buckets, exact_dedup.DigestIndex(spark, "index_before").buckets) == (4, 4)
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def test_index_without_its_number_of_buckets_asks_for_it(spark):
+    folder = Workspace(spark, "test").folder("index")
+    spark.range(1).write.parquet(folder)
+    with pytest.raises(ValueError, match="number of buckets"):
+        exact_dedup.DigestIndex(spark, folder=folder)
+
+
 def shingles(text):
     words = (text or "").encode().lower().split()
     return {tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
