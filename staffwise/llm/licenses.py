@@ -4,11 +4,13 @@ Where a text repeats a template, word ``p`` of the text matches word ``t`` of th
 template at a constant offset ``p - t``, the diagonal. So the hashes of all short word
 runs of the corpus are joined to the template's, and matches are counted for each
 diagonal. A changed, missing or added word only moves the rest to a neighbouring
-diagonal, and neighbours are merged before the span is verified.
+diagonal, and neighbours are merged. The merged span is then verified: only runs that
+follow each other as in the notice count, and each place of the notice once.
 """
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
 
 import numpy as np
@@ -53,7 +55,7 @@ BETWEEN_WORDS = np.array([b < 0x80 and not chr(b).isalnum() for b in range(256)]
 #: Run lengths in words: phrases have as few as two words, notices are matched by longer runs.
 PHRASE_RUN, NOTICE_RUN = 2, 3
 
-#: A span may gain or lose so many words, and must match this share of the notice's runs.
+#: A span may gain or lose so many words between two matching runs, and must match this share of the notice's runs.
 MOST_SHIFT, LEAST_SHARE = 8, 0.6
 
 
@@ -92,6 +94,23 @@ def word_runs(docs: DataFrame) -> DataFrame:
         hashes, "doc_id long, n_words long, short array<long>, long array<long>")
 
 
+def most_in_order(matches: list[tuple[int, int]], runs: int) -> int:
+    """How many of a notice's ``runs`` a text has one after another, with at most ``MOST_SHIFT`` words gained or lost between two.
+
+    ``matches`` are pairs of places, in the text and in the notice, sorted.
+    """
+    best, recent = 0, deque()
+    for place, at in matches:
+        while recent and recent[0][0] < place - runs - MOST_SHIFT:
+            recent.popleft()
+        length = 1 + max((n for p, a, n in recent if p < place and a < at and abs(place - at - p + a) <= MOST_SHIFT), default=0)
+        recent.append((place, at, length))
+        best = max(best, length)
+        if best == runs:
+            break
+    return best
+
+
 def scan_licenses(docs: DataFrame, phrases: list | None = None, notices: list | None = None) -> DataFrame:
     """Licence labels of each text of ``docs`` (doc_id, text; null is empty).
 
@@ -110,15 +129,25 @@ def scan_licenses(docs: DataFrame, phrases: list | None = None, notices: list |
                for column, length in (("short", PHRASE_RUN), ("long", NOTICE_RUN))]
     template = ["doc_id", "template", "label", "exact", "runs"]
     votes = (matches[0].union(matches[1]).withColumn("diagonal", F.col("place") - F.col("at"))
-             .groupBy(*template, "diagonal").agg(F.size(F.collect_set("at")).alias("votes")))
+             .groupBy(*template, "diagonal").agg(F.collect_set("at").alias("ats")))
+
+    @F.arrow_udf("int")
+    def in_order(matches: pa.Array, runs: pa.Array) -> pa.Array:
+        return pa.array([found and most_in_order([(x["place"], x["at"]) for x in found], n)
+                         for found, n in zip(matches.to_pylist(), runs.to_pylist())], pa.int32())
 
     # Phrases must match on one diagonal; a notice's neighbouring diagonals make one span.
     order = Window.partitionBy(*template).orderBy("diagonal")
     starts = F.coalesce(F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(order) > MOST_SHIFT), F.lit(True))
+    places = F.transform("ats", lambda at: F.struct((F.col("diagonal") + at).alias("place"), at.alias("at")))
+    enough = F.when(F.col("exact"), F.col("votes") == F.col("runs")).otherwise(F.col("votes") >= LEAST_SHARE * F.col("runs"))
     spans = (votes.withColumn("starts", starts.cast("int")).withColumn("span", F.sum("starts").over(order))
-             .groupBy(*template, "span").agg(F.min("diagonal").alias("start"), F.sum("votes").alias("votes"))
-             .withColumn("share", F.least(F.lit(1.0), F.col("votes") / F.col("runs")))
-             .filter(F.when(F.col("exact"), F.col("share") == 1).otherwise(F.col("share") >= LEAST_SHARE)))
+             .groupBy(*template, "span").agg(F.min("diagonal").alias("start"), F.count("*").alias("diagonals"), F.flatten(F.collect_list(places)).alias("matches"))
+             .withColumn("votes", F.size(F.array_distinct("matches.at"))).filter(enough)
+             # What lies on one diagonal is in order.
+             .withColumn("ordered", in_order(F.when(F.col("diagonals") > 1, F.array_sort("matches")), "runs"))
+             .withColumn("votes", F.coalesce("ordered", "votes")).filter(enough)
+             .withColumn("share", F.col("votes") / F.col("runs")))
     phrase = F.when(F.col("exact"), F.col("start").cast("long"))
     join = lambda labels: F.array_join(F.array_sort(F.collect_set(labels)), ",")
     found = spans.groupBy(F.col("doc_id").alias("id")).agg(

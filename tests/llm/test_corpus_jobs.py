@@ -133,6 +133,13 @@ def test_notice_with_changed_words_is_found(spark):
     assert {row.doc_id: row.labels for row in found.collect()} == {1: "isc", 2: ""}
 
 
+def test_notice_needs_its_own_words_in_order(spark):
+    texts = ["Licensed under CC BY 4.0. " * 2, "Photo: Licensed under CC BY 4.0.\n" * 40, "BY-NC 4.0 licensed under CC BY",
+             "Licensed under CC BY-NC 4.0. " * 3, "Licensed under CC BY 4.0. Licensed under CC BY-SA 4.0."]
+    found = by_id(licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [found[k].labels for k in range(5)] == ["cc-by", "cc-by", "cc-by", "cc-by,cc-by-nc", "cc-by,cc-by-sa"]
+
+
 def test_exact_copies_and_the_index_of_earlier_texts(spark, docs, empty):
     index = exact_dedup.DigestIndex(spark)
     found = by_id(exact_dedup.classify_copies(docs, index))
