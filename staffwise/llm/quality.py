@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from staffwise.llm.shingles import chunks, mix
 from staffwise.llm.storage import Workspace, ship_package
 
-#: Labelled texts that the classifier is fitted on, at most: a uniform choice by hashed id.
+#: Labelled texts that the network and temperature are fitted on, at most: a uniform choice by hashed id.
 MOST_EXAMPLES = 8000
-#: Words with a vector of their own: the most frequent ones of the examples.
+#: Words with a vector of their own: the most frequent ones of all texts.
 MOST_WORDS = 8192
 SIZE = 48
 WINDOW = 2
@@ -95,7 +95,7 @@ class Model:
 
 
 def word_vectors(texts: DataFrame, parts: int = 8) -> Model:
-    """Word vectors of a bounded set of ``texts``, summed over ``parts`` tasks."""
+    """Word vectors from all of ``texts``. ``parts`` tasks add up what the others summed, so the driver gets so many sums."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for data, ends in chunks(batch.column(0)):
@@ -110,7 +110,7 @@ def word_vectors(texts: DataFrame, parts: int = 8) -> Model:
     model = Model(words, signs)
 
     def sum_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summed = np.zeros((total, SIZE), np.float32)
+        summed = np.zeros((total, SIZE))
         for batch in batches:
             for data, ends in chunks(batch.column(0)):
                 hashes, forms, counts = words_and_forms(data, ends)
@@ -124,9 +124,16 @@ def word_vectors(texts: DataFrame, parts: int = 8) -> Model:
                         summed[word] += np.add.reduceat(signs[pairs % total] * times[:, None].astype(np.float32), starts)
         yield pa.RecordBatch.from_arrays([pa.array([summed.tobytes()], pa.binary())], names=["sums"])
 
-    sums = texts.select("text").repartition(parts).mapInArrow(sum_contexts, "sums binary").toLocalIterator()
-    vectors = sum((np.frombuffer(row.sums, np.float32).reshape(total, SIZE) for row in sums), np.zeros((total, SIZE), np.float32))
-    model.vectors = vectors / np.maximum(np.sqrt((vectors**2).sum(1, keepdims=True)), 1e-9)
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        summed = np.zeros((total, SIZE))
+        for batch in batches:
+            for x in batch.column(0):
+                summed += np.frombuffer(x.as_buffer(), np.float64).reshape(total, SIZE)
+        yield pa.RecordBatch.from_arrays([pa.array([summed.tobytes()], pa.binary())], names=["sums"])
+
+    sums = texts.select("text").mapInArrow(sum_contexts, "sums binary").repartition(parts).mapInArrow(add, "sums binary").toLocalIterator()
+    vectors = sum((np.frombuffer(row.sums, np.float64).reshape(total, SIZE) for row in sums), np.zeros((total, SIZE)))
+    model.vectors = (vectors / np.maximum(np.sqrt((vectors**2).sum(1, keepdims=True)), 1e-9)).astype(np.float32)
     return model
 
 
@@ -163,7 +170,8 @@ def fit_network(model: Model, features: np.ndarray, labels: np.ndarray, hidden:
 def fit_quality(docs: DataFrame, labels: DataFrame) -> Model:
     """Fit on the texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, quality 0 or 1) covers.
 
-    At most ``MOST_EXAMPLES`` labelled rows are used, so the driver holds a bounded set
+    The word vectors come from all texts, labelled or not. For the network and the
+    temperature at most ``MOST_EXAMPLES`` labelled rows are used, so the driver holds a bounded set
     of features whatever the size of either table. Rows with a null id or label are
     left out. Without examples every text scores 0.5.
     """
@@ -173,7 +181,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> Model:
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_EXAMPLES))
     examples = Workspace(spark, "quality").keep(
         docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "quality"), "examples")
-    model = word_vectors(examples)
+    model = word_vectors(docs)
 
     def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -78,7 +78,7 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
-    """The third of the documents that the classifier never learns from."""
+    """The third of the documents whose labels the classifier never learns from."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1
 
 

@@ -282,6 +282,14 @@ def test_quality_separates_held_out_texts(spark, docs, empty):
     assert {row.score for row in quality.with_score(docs, untaught).collect()} == {0.5}
 
 
+def test_words_of_unlabelled_texts_have_vectors(spark):
+    rows = spark.createDataFrame([(k, "river stone" if k < 40 else "lantern harbour") for k in range(80)], "doc_id long, text string")
+    model = quality.fit_quality(rows, rows.filter("doc_id < 40").selectExpr("doc_id", "int(doc_id % 2) quality"))
+    data = np.frombuffer(b"river stone lantern harbour", np.uint8)
+    hashes = quality.words_and_forms(data, np.array([0, len(data)]))[0]
+    assert len(hashes) == 4 and set(hashes) == set(model.words)
+
+
 def test_archives_round_trip_and_look_up(spark):
     pages = [(k, f"http://host{k % 7}.example.org/p/{k}?q=ü", f"<p>{k % 40}</p>\r\n\r\nWARC/1.1") for k in range(120)]
     pages += [(500, None, None), (501, "http://host1.example.org/long", "é" * 3_000_000), (502, "http://host1.example.org/long", "")]
