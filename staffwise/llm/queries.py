@@ -14,15 +14,18 @@ from pyspark.sql import functions as F
 
 from staffwise.llm import (
     exact_dedup,
+    hard_negatives,
     licenses,
     merge_queue,
     nearest,
     packing,
     quality,
+    quality_rules,
     similarity_join,
     token_files,
     url_templates,
     warc,
+    whitening,
 )
 from staffwise.llm.storage import Workspace
 
@@ -97,3 +100,20 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     warc.write_archives(table(spark, folder, "pages"), archives)
     warc.write_index(warc.read_archives(spark, archives), index)
     return warc.read_index(spark, index).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def hard_negative_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every fiftieth embedding. Every seventh embedding counts under the next label,
+    so that clusters are no longer pure and near vectors of other labels exist."""
+    vectors = table(spark, folder, "embeddings").withColumn("label", F.expr("if(vec_id % 7 = 0, (label + 1) % 10, label)"))
+    return hard_negatives.mine_hard_negatives(vectors, "vec_id % 50 = 0")
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tell for every document whether the quality rules keep it, with cutoffs proved on labelled rows outside the held-out third."""
+    return quality_rules.judge_quality(table(spark, folder, "documents"), table(spark, folder, "labels").filter(~held_out()))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the eight leading principal components, whitened."""
+    return whitening.whiten(table(spark, folder, "embeddings"))
