@@ -446,6 +446,22 @@ def attrition_by_tenure_band(spark: SparkSession, source) -> DataFrame:
     )
 
 
+def salary_cuts(salaries: DataFrame) -> DataFrame:
+    """One row with the ten salaries at which a decile of all salary rows ends."""
+    by_salary = salaries.groupBy("salary").agg(F.count(F.lit(1)).alias("rows"))
+    # One row per distinct amount, however many employees there are.
+    running = by_salary.withColumn("below", F.sum("rows").over(Window.orderBy("salary"))).withColumn(
+        "total", F.sum("rows").over(Window.partitionBy(F.lit(1))))
+    return running.agg(F.array(*[F.min(F.when(F.col("below") * 10 >= F.col("total") * i, F.col("salary"))) for i in range(1, 11)]).alias("cuts"))
+
+
+def salary_bands(salaries: DataFrame) -> DataFrame:
+    """The salary decile, 1 to 10, of each employee's highest salary."""
+    highest = salaries.groupBy("emp_no").agg(F.max("salary").alias("salary"))
+    return highest.withColumn("cuts", salary_cuts(salaries).scalar()).select(
+        "emp_no", (F.size(F.filter("cuts", lambda cut: cut < F.col("salary"))) + 1).alias("salary_band"))
+
+
 def salary_band_attrition(spark: SparkSession, source) -> DataFrame:
     """Attrition rate per salary decile.
 
@@ -453,14 +469,8 @@ def salary_band_attrition(spark: SparkSession, source) -> DataFrame:
     their highest salary. Equal salaries share a band, so a band can be empty.
     """
     wf = workforce(spark, source)
-    by_salary = wf.salaries.groupBy("salary").agg(F.count(F.lit(1)).alias("rows"))
-    # One row per distinct amount, however many employees there are.
-    running = by_salary.withColumn("below", F.sum("rows").over(Window.orderBy("salary"))).withColumn(
-        "total", F.sum("rows").over(Window.partitionBy(F.lit(1))))
-    cuts = running.agg(F.array(*[F.min(F.when(F.col("below") * 10 >= F.col("total") * i, F.col("salary"))) for i in range(1, 11)]).alias("cuts"))
-    highest = wf.salaries.groupBy("emp_no").agg(F.max("salary").alias("salary"))
-    banded = wf.employees.select("emp_no", "left2").join(highest, "emp_no").withColumn("cuts", cuts.scalar()).select(
-        "left2", (F.size(F.filter("cuts", lambda cut: cut < F.col("salary"))) + 1).alias("salary_band"))
+    cuts = salary_cuts(wf.salaries)
+    banded = wf.employees.select("emp_no", "left2").join(salary_bands(wf.salaries), "emp_no")
     counts = banded.groupBy("salary_band").agg(F.count(F.lit(1)).alias("employees"), F.count_if(F.col("left2") == 1).alias("leavers"))
     bands = cuts.select(F.posexplode("cuts").alias("place", "upper_salary")).select((F.col("place") + 1).alias("salary_band"), "upper_salary")
     zero = F.lit(0).cast("bigint")
