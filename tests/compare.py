@@ -18,17 +18,17 @@ def duckdb_rows(sql: str, source_dir: str) -> tuple[list[str], list[tuple]]:
 
 
 def _norm(v, digits):
-    """A sort key: floats rounded to ``digits`` significant digits."""
+    """A sort key: fractions rounded to ``digits`` significant digits, whole numbers exact."""
     if v is None:
         return (0, "")
     if isinstance(v, float):
         if math.isnan(v):
             return (1, "nan")
-        return (2, float(f"{v:.{digits}g}"))
+        return (2, v if v.is_integer() else float(f"{v:.{digits}g}"))
     if isinstance(v, bool):
         return (3, int(v))
     if isinstance(v, int):
-        return (2, float(f"{float(v):.{digits}g}"))
+        return (2, v)
     if isinstance(v, (datetime.date, datetime.datetime)):
         return (4, v.isoformat())
     if isinstance(v, (list, tuple)):
