@@ -1,10 +1,11 @@
 """A quality classifier on word vectors from random indexing.
 
 A word's vector sums fixed random vectors of the words around it, so words used alike
-are alike, without a large matrix to factor. Rare words are known by their form only
-(lower case, capitalised, upper case, number, signs). A text is the mean and the
-spread of its words' vectors; a two-layer network scores it, and a temperature fitted
-on rows left out of training makes the score a probability.
+are alike, without a large matrix to factor. That takes many sightings, so a rare word
+is known by the contexts of its form (lower case, capitalised, upper case, number,
+signs) and by a fixed random vector of its own. A text is the mean and the spread of
+its words' vectors; a two-layer network scores it, and a temperature fitted on rows
+left out of training makes the score a probability.
 """
 
 from collections.abc import Iterator
@@ -21,8 +22,10 @@ from staffwise.llm.storage import Workspace, ship_package
 
 #: Labelled texts that the network and temperature are fitted on, at most: a uniform choice by hashed id.
 MOST_EXAMPLES = 8000
-#: Words with a vector of their own: the most frequent ones of all texts.
+#: Words whose vectors come from their contexts: the most frequent ones of all texts. Every other word has a
+#: vector too, made from its form's contexts and, with this weight, from its own hash.
 MOST_WORDS = 8192
+OWN_WEIGHT = 0.2
 SIZE = 48
 WINDOW = 2
 
@@ -52,6 +55,12 @@ def words_and_forms(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.
     return hashes[kept], forms[kept], np.searchsorted(starts[kept], ends)
 
 
+def own_vectors(hashes: np.ndarray) -> np.ndarray:
+    """A unit vector for each word, whose signs are bits of its hash."""
+    bits = np.unpackbits(np.ascontiguousarray(hashes).view(np.uint8).reshape(-1, 8), axis=1)[:, :SIZE]
+    return (2 * bits.astype(np.float32) - 1) / np.float32(np.sqrt(SIZE))
+
+
 @dataclass
 class Model:
     """Word vectors and network weights; small enough to send to every executor."""
@@ -62,14 +71,24 @@ class Model:
     scale: np.ndarray | None = None
     layers: list[np.ndarray] | None = None
     temperature: float = 1.0
+    own_weight: float = OWN_WEIGHT
 
     def rows(self, hashes: np.ndarray, forms: np.ndarray) -> np.ndarray:
-        """The row of each word's vector."""
+        """The row of each word's contexts."""
         if not len(self.words):
             return forms
         at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
         return np.where(self.words[at] == hashes, at, len(self.words) + forms)
 
+    def words_of(self, rows: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The vectors of the different words of a text, and the share of each in it."""
+        keys = np.where(rows < len(self.words), rows.astype(np.uint64), hashes)
+        _, places, times = np.unique(keys, return_index=True, return_counts=True)
+        vectors = self.vectors[rows[places]]
+        rare = rows[places] >= len(self.words)
+        vectors[rare] += self.own_weight * own_vectors(hashes[places[rare]])
+        return vectors, (times / len(rows)).astype(np.float32)
+
     def features(self, texts: pa.Array) -> np.ndarray:
         """Mean and spread of the word vectors of each text; zeros without words."""
         out = [np.empty((0, 2 * SIZE), np.float32)]
@@ -79,10 +98,9 @@ class Model:
             pooled = np.zeros((len(ends) - 1, 2 * SIZE), np.float32)
             for k, (a, b) in enumerate(zip(counts[:-1].tolist(), counts[1:].tolist())):
                 if b > a:
-                    used, times = np.unique(rows[a:b], return_counts=True)
-                    share = (times / (b - a)).astype(np.float32)
-                    mean = share @ self.vectors[used]
-                    pooled[k] = np.concatenate([mean, np.sqrt(np.maximum(0, share @ self.vectors[used] ** 2 - mean**2))])
+                    vectors, share = self.words_of(rows[a:b], hashes[a:b])
+                    mean = share @ vectors
+                    pooled[k] = np.concatenate([mean, np.sqrt(np.maximum(0, share @ vectors ** 2 - mean**2))])
             out.append(pooled)
         return np.concatenate(out)
 
@@ -94,8 +112,8 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(self.logits(features) / self.temperature, -30, 30)))
 
 
-def word_vectors(texts: DataFrame, parts: int = 8) -> Model:
-    """Word vectors from all of ``texts``. ``parts`` tasks add up what the others summed, so the driver gets so many sums."""
+def word_vectors(texts: DataFrame) -> Model:
+    """Word vectors from all of ``texts``. Spark adds up the tasks' sums word by word, so the driver gets one row per word."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for data, ends in chunks(batch.column(0)):
@@ -107,7 +125,7 @@ def word_vectors(texts: DataFrame, parts: int = 8) -> Model:
     words = np.sort(frequent.column("word").to_numpy().view(np.uint64))
     total = len(words) + FORMS
     signs = np.random.default_rng(5).choice([-1, 0, 0, 0, 0, 1], (total, SIZE)).astype(np.float32)
-    model = Model(words, signs)
+    model, columns = Model(words, signs), [f"c{k}" for k in range(SIZE)]
 
     def sum_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         summed = np.zeros((total, SIZE))
@@ -122,17 +140,13 @@ def word_vectors(texts: DataFrame, parts: int = 8) -> Model:
                     if len(pairs):
                         word, starts = np.unique(pairs // total, return_index=True)
                         summed[word] += np.add.reduceat(signs[pairs % total] * times[:, None].astype(np.float32), starts)
-        yield pa.RecordBatch.from_arrays([pa.array([summed.tobytes()], pa.binary())], names=["sums"])
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summed = np.zeros((total, SIZE))
-        for batch in batches:
-            for x in batch.column(0):
-                summed += np.frombuffer(x.as_buffer(), np.float64).reshape(total, SIZE)
-        yield pa.RecordBatch.from_arrays([pa.array([summed.tobytes()], pa.binary())], names=["sums"])
+        seen = np.flatnonzero(summed.any(1))
+        yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), *[pa.array(x) for x in summed[seen].T]], names=["row", *columns])
 
-    sums = texts.select("text").mapInArrow(sum_contexts, "sums binary").repartition(parts).mapInArrow(add, "sums binary").toLocalIterator()
-    vectors = sum((np.frombuffer(row.sums, np.float64).reshape(total, SIZE) for row in sums), np.zeros((total, SIZE)))
+    added = (texts.select("text").mapInArrow(sum_contexts, ", ".join(["row int", *[f"{name} double" for name in columns]]))
+             .groupBy("row").agg(*[F.sum(name).alias(name) for name in columns]).toArrow())
+    vectors = np.zeros((total, SIZE))
+    vectors[added.column("row").to_numpy()] = np.column_stack([added.column(name).to_numpy() for name in columns])
     model.vectors = (vectors / np.maximum(np.sqrt((vectors**2).sum(1, keepdims=True)), 1e-9)).astype(np.float32)
     return model
 

@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+from staffwise.llm import quality
 from staffwise.llm.quality_rules import judge_quality, tail
 
 WORDS = "the of to river stone über año 中文 mill harbour lantern quiet 42 don't naïve".split()
@@ -55,3 +56,14 @@ def test_tail_is_the_binomial_sum():
         exact = sum(math.comb(good, k) * share**k * (1 - share)**(good - k) for k in range(lost + 1))
         assert math.isclose(tail(lost, good, share), exact, rel_tol=1e-9)
     assert tail(5, 100, 0.02) == 1
+
+
+def test_a_word_beyond_the_frequent_ones_can_decide_the_score(spark, monkeypatch):
+    """Texts differ in one word only, and neither of the two words is frequent enough to have learned contexts."""
+    monkeypatch.setattr(quality, "MOST_WORDS", 6)
+    pick = random.Random(4)
+    rows = [(k, " ".join(pick.choices(WORDS[:6], k=20) + [("quagga", "plover")[k % 2]])) for k in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(k, k % 2) for k in range(600)], "doc_id long, quality int")
+    scores = {row.row.doc_id: row.score for row in quality.with_score(docs, quality.fit_quality(docs, labels)).collect()}
+    assert sum((scores[k] >= 0.5) == k % 2 for k in range(600, 900)) > 285
