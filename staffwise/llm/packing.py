@@ -4,14 +4,14 @@ How full the sequences get depends only on how many pieces there are of each
 length, so the packing is planned on that histogram, which has as many entries as
 a sequence has tokens, however large the corpus. The plan repeats patterns of a few
 lengths: their repeat counts are a non-negative least-squares fit to the histogram,
-rounded down, and what is left over goes best fit, longest first. Each piece then
-finds its place by its rank among the pieces of its length.
+rounded down, and fitted again to what is left. The last residue goes best fit, longest
+first. Each piece then finds its place by its rank among the pieces of its length.
 """
 
 from __future__ import annotations
 
 import zlib
-from bisect import bisect_left, insort
+from bisect import bisect_left, bisect_right, insort
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -30,6 +30,13 @@ LEAST_UNITS = 32
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length int, ids_crc32 long, part int, place_in_part long"
 
+#: Fits to what is left, patterns used of each, and tokens that a sequence made from a pattern may leave free.
+FITS = 5
+MOST_PATTERNS = 300
+MOST_FREE = 1
+#: Plain best fit is taken instead where it needs fewer sequences by more than this share.
+WORTH = 0.001
+
 #: One run of a pattern: the lengths in a sequence, and how many sequences hold just these.
 Plan = list[tuple[tuple[int, ...], int]]
 
@@ -41,7 +48,7 @@ def patterns(units: int, least: int) -> np.ndarray:
     return np.array([(units, 0, 0), *pairs, *triples])
 
 
-def fit_repeats(found: np.ndarray, wanted: np.ndarray, rounds: int = 3000) -> np.ndarray:
+def fit_repeats(found: np.ndarray, wanted: np.ndarray, rounds: int = 1500) -> np.ndarray:
     """Non-negative repeat counts of the patterns ``found`` whose lengths come closest to the
     histogram ``wanted`` in least squares, by accelerated projected gradient steps."""
     size = len(wanted)
@@ -69,46 +76,60 @@ def fit_repeats(found: np.ndarray, wanted: np.ndarray, rounds: int = 3000) -> np
 def plan_packing(histogram: dict[int, int], capacity: int) -> Plan:
     """Sequences for pieces counted by length (1 to ``capacity``).
 
-    The fit can use up short pieces that would fill gaps better, so smaller shares of
-    its repeat counts are tried too, and the plan with the fewest sequences is kept.
-    """
+    Many patterns with small repeat counts would be lost in rounding, so each fit is made
+    again with the patterns that it repeats most."""
     unit = max(1, -(-capacity // UNITS))
     units, least = capacity // unit, max(1, LEAST_UNITS * (capacity // unit) // UNITS)
-    wanted = np.zeros(units + 1)
-    for length, count in histogram.items():
-        if least <= -(-length // unit) <= units:
-            wanted[-(-length // unit)] += count
-    if not wanted.any():
-        return fill_best(Counter(histogram), capacity, [])
-    found = patterns(units, least)
-    repeats = fit_repeats(found, wanted)
-    plans = []
-    for share in (1, 1 / 2, 1 / 4, 1 / 8, 1 / 16):
-        begun, left = use_patterns(histogram, found, np.floor(share * repeats + 1e-6).astype(np.int64), unit)
-        plans.append(fill_best(left, capacity, begun))
-    return min(plans, key=lambda plan: sum(count for _, count in plan))
-
-
-def use_patterns(histogram: dict[int, int], found: np.ndarray, repeats: np.ndarray, unit: int) -> tuple[Plan, Counter]:
-    """Repeat the patterns as often as told and as pieces last. Returns the sequences and the pieces left."""
-    bins: dict[int, list[int]] = defaultdict(list)  # the lengths that a pattern's place takes, longest last
-    for length in sorted(histogram):
-        bins[-(-length // unit)].append(length)
-    left, plan = Counter(histogram), []
+    found, left, plan = patterns(units, least), Counter(histogram), []
+    for _ in range(FITS):
+        wanted = np.zeros(units + 1)
+        for length, count in left.items():
+            if least <= -(-length // unit) <= units:
+                wanted[-(-length // unit)] += count
+        if not wanted.any():
+            break
+        used = found[np.argsort(-fit_repeats(found, wanted), kind="stable")[:MOST_PATTERNS]]
+        new = use_patterns(left, used, np.floor(fit_repeats(used, wanted) + 1e-6).astype(np.int64), unit, capacity)
+        if not new:
+            break
+        plan += new
+    fitted, plain = fill_best(left, capacity, plan), fill_best(Counter(histogram), capacity, [])
+    needed, least_needed = (sum(count for _, count in each) for each in (fitted, plain))
+    return fitted if needed <= (1 + WORTH) * least_needed else plain
+
+
+def use_patterns(left: Counter, found: np.ndarray, repeats: np.ndarray, unit: int, capacity: int) -> Plan:
+    """Repeat the patterns as often as told and as pieces last, taking these from ``left``.
+
+    A pattern tells lengths in units. Its first places take the longest pieces of their unit, and
+    the last one takes the longest piece that still fits, so the sequence is full to the token."""
+    plan, have = [], sorted(length for length, count in left.items() if count > 0)
+
+    def longest(room: int, chosen: list[int]) -> int:
+        at = bisect_right(have, room) - 1
+        while at >= 0 and left[have[at]] <= chosen.count(have[at]):
+            at -= 1
+        return have[at] if at >= 0 else 0
+
     for k in np.argsort(-repeats, kind="stable"):
-        need = int(repeats[k])
+        need, sizes = int(repeats[k]), found[k][found[k] > 0].tolist()
         while need > 0:  # one run for each choice of exact lengths
             lengths: list[int] = []
-            for size in found[k][found[k] > 0].tolist():
-                lengths += [x for x in reversed(bins[size]) if left[x] > lengths.count(x)][:1]
-            if len(lengths) < np.count_nonzero(found[k]):
+            for size in sizes[:-1]:
+                lengths.append(longest(size * unit, lengths))
+            lengths.append(longest(capacity - sum(lengths), lengths))
+            exact = all(length > (size - 1) * unit for length, size in zip(lengths, sizes))
+            if not exact or capacity - sum(lengths) > MOST_FREE:
                 break
-            times = min(need, *(left[x] // lengths.count(x) for x in lengths))
-            for x in lengths:
-                left[x] -= times
+            times = min(need, *(left[length] // lengths.count(length) for length in lengths))
+            for length in lengths:
+                left[length] -= times
+            for length in set(lengths):
+                if not left[length]:
+                    have.pop(bisect_left(have, length))
             plan.append((tuple(lengths), times))
             need -= times
-    return plan, left
+    return plan
 
 
 def fill_best(left: Counter, capacity: int, begun: Plan) -> Plan:

@@ -117,6 +117,23 @@ def test_plan_uses_each_length_as_often_as_it_occurs_and_wastes_little(lengths):
     assert sum(count for _, count in plan) <= 1.02 * lengths.sum() / 2048 + 1
 
 
+def test_most_sequences_come_from_patterns(monkeypatch):
+    """Lengths as in running text; what patterns make is what best fit finds begun."""
+    lengths, begun = np.random.default_rng(5).lognormal(6.5, 0.8, 60_000).clip(1, 2048).astype(int), []
+    histogram = dict(zip(*(x.tolist() for x in np.unique(lengths, return_counts=True))))
+    plain = packing.fill_best
+
+    def watched(left, capacity, plan):
+        begun.append(sum(count for _, count in plan))
+        return plain(left, capacity, plan)
+
+    monkeypatch.setattr(packing, "fill_best", watched)
+    plan = packing.plan_packing(histogram, 2048)
+    needed = sum(count for _, count in plan)
+    assert begun[0] > needed / 2
+    assert needed <= 1.001 * sum(count for _, count in plain(packing.Counter(histogram), 2048, []))
+
+
 def test_license_labels(docs, empty):
     found = by_id(licenses.scan_licenses(docs))
     assert found[16].base_labels == "cc-by,mit" and found[16].n_base == 3  # in either of the equal rows
