@@ -1,16 +1,18 @@
 """Judging web addresses by rules and, where none fits, by templates of their paths.
 
 The paths of a host form a tree. A segment that few addresses share is a variable
-part and becomes a wildcard; the branches left are templates such as ``/en/*``. The
-rules' own verdicts label the addresses that they cover. A small section with labels
-stays apart from sections without, so a rule for ``/es/`` says nothing of ``/de/``. A
-template is blocked when the rules block almost all of its addresses; those that no
-rule covers count against it. Branches whose blocked shares don't differ more than
+part and becomes a wildcard; the branches left are templates such as ``/en/*``. Rules
+and given examples label some addresses, and a template is blocked when almost all of
+its labelled addresses are. The fewer of its addresses have labels, the more labels that
+takes. A section that a rule covers stays apart from those beside it, so a rule for
+``/es/`` says nothing of ``/de/``. Branches whose blocked shares don't differ more than
 chance from those beside them are judged together.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,12 +27,11 @@ RULES = [
     ("net", "/fr/", "block"),
 ]
 
-#: Levels of the tree; deeper segments belong to the last.
-DEPTH = 4
 #: A segment stays as it is from this share of its branch's addresses on, and this many.
 LEAST_SHARE, LEAST_COUNT = 0.02, 5
-#: A template's blocked share is taken with so many more addresses, half of them blocked; it must reach this purity.
-SMOOTHING, LEAST_PURITY = 4.0, 0.8
+#: A template's blocked share is taken with so many more labels, half of them blocked, and with so many times
+#: more as its share of addresses without labels grows to 1; it must reach this purity.
+SMOOTHING, FOR_UNLABELLED, LEAST_PURITY = 4.0, 4.0, 0.8
 #: Standard errors within which two branches count as alike.
 ALIKE = 2.0
 
@@ -55,57 +56,76 @@ def matching_rule(host: Column, path: Column, rules: list) -> Column:
 def path_templates(paths: DataFrame) -> DataFrame:
     """The template of each distinct ``host`` and ``path``: variable segments become ``*``, level by level.
 
-    ``paths`` has host, path and the counts n, labelled and blocked. A section, which
-    has paths below it, stays as it is if it has labels and others beside it lack them.
-    Each level is written, as the next one reads it twice.
+    ``paths`` has host, path and the counts n, ruled (covered by a rule), labelled and blocked. A
+    section, which has paths below it, stays as it is if rules cover it and not others beside it.
+    Each level is written, as the next one reads it twice. Paths that have ended leave the tree,
+    and so do those on a branch with too few addresses for a further segment in common, whose
+    template then ends in one wildcard for the whole rest.
     """
     space = Workspace(paths.sparkSession, "url-templates")
-    cut = F.split(F.col("path"), "/", DEPTH + 1)
-    tree = paths.withColumns({"segments": cut, "template": F.lit("")})
-    for level in range(1, DEPTH + 1):
-        tree = space.keep(tree, "level")
+    tree = paths.withColumns({"segments": F.split("path", "/"), "template": F.lit("")})
+    ended, level = [], 0
+    while True:
+        level += 1
+        branch = ["host", "template"]
+        held = tree.groupBy(*branch).agg(F.sum("n").alias("held"), F.sum("ruled").alias("held_ruled"))
+        alone = (F.col("held") < LEAST_COUNT) & F.col("held_ruled").isin(F.lit(0), F.col("held"))
+        rest = F.when(alone, F.slice("segments", 1, level)).otherwise(F.col("segments"))
+        end = F.when(alone & (F.size("segments") > level), "/*").otherwise("")
+        tree = tree.join(held, branch).withColumns({"segments": rest, "end": end}).drop("held", "held_ruled")
+        tree = space.keep(tree.withColumn("more", F.size("segments") > level), "level")
+        ended.append(tree.filter("NOT more").withColumn("template", F.concat("template", "end")).drop("segments", "end", "more"))
+        tree = tree.filter("more").drop("end", "more")
+        if tree.isEmpty():
+            return reduce(DataFrame.unionByName, ended)
         tree = tree.withColumn("segment", F.get("segments", F.lit(level)))
-        branch = tree.groupBy("host", "template", "segment").agg(
-            F.sum("n").alias("own"), F.sum("labelled").alias("labelled"), F.max(F.size("segments") > level + 1).alias("section"))
-        unlabelled = F.when(F.col("segment").isNotNull(), F.col("own") - F.col("labelled"))
-        whole = branch.groupBy("host", "template").agg(F.sum("own").alias("whole"), F.sum(unlabelled).alias("unlabelled"))
+        sections = tree.groupBy(*branch, "segment").agg(
+            F.sum("n").alias("own"), F.sum("ruled").alias("ruled"), F.max(F.size("segments") > level + 1).alias("section"))
+        whole = sections.groupBy(*branch).agg(F.sum("own").alias("whole"), F.sum(F.col("own") - F.col("ruled")).alias("free"))
         common = (F.col("own") >= LEAST_COUNT) & (F.col("own") >= LEAST_SHARE * F.col("whole"))
-        apart = F.col("section") & (F.col("labelled") > 0) & (F.col("unlabelled") > 0)
-        literal = (branch.join(whole, ["host", "template"])
-                   .filter((common | apart) & F.col("segment").isNotNull())
-                   .select("host", "template", "segment", F.lit(True).alias("literal")))
-        step = F.when(F.col("segment").isNull(), "").when(F.col("literal"), F.concat(F.lit("/"), "segment")).otherwise("/*")
-        tree = tree.join(literal, ["host", "template", "segment"], "left").withColumn("template", F.concat("template", step)).drop("literal")
-    return space.keep(tree.drop("segments", "segment"), "templates")
+        apart = F.col("section") & (F.col("ruled") > 0) & (F.col("free") > 0)
+        literal = sections.join(whole, branch).filter(common | apart).select(*branch, "segment", F.lit(True).alias("literal"))
+        step = F.when(F.col("literal"), F.concat(F.lit("/"), "segment")).otherwise("/*")
+        tree = tree.join(literal, [*branch, "segment"], "left").withColumn("template", F.concat("template", step)).drop("literal", "segment")
 
 
 def template_verdicts(tree: DataFrame) -> DataFrame:
-    """Per host and template: smoothed share of its addresses that the rules block, and the verdict."""
-    counts = tree.groupBy("host", "template").agg(*[F.sum(name).alias(name) for name in ("n", "blocked")])
+    """Per host and template: smoothed share of its labelled addresses that are blocked, and the verdict."""
+    counts = tree.groupBy("host", "template").agg(*[F.sum(name).alias(name) for name in ("n", "labelled", "blocked")])
     branch = F.regexp_replace("template", "/[^/]*$", "")
-    beside = counts.groupBy("host", branch.alias("branch")).agg(F.sum("n").alias("all_n"), F.sum("blocked").alias("all_blocked"))
-    own, around = F.col("blocked") / F.col("n"), F.col("all_blocked") / F.col("all_n")
-    alike = F.abs(own - around) <= ALIKE * F.sqrt(around * (1 - around) / F.col("n"))
+    beside = counts.groupBy("host", branch.alias("branch")).agg(*[F.sum(name).alias(f"all_{name}") for name in ("n", "labelled", "blocked")])
+    own, around = F.try_divide("blocked", "labelled"), F.try_divide("all_blocked", "all_labelled")
+    # Without labels of its own a branch is like no other.
+    alike = F.abs(own - around) <= ALIKE * F.sqrt(around * (1 - around) / F.col("labelled"))
     merged = counts.withColumn("branch", branch).join(beside, ["host", "branch"])
-    blocked, n = (F.when(alike, F.col(f"all_{name}")).otherwise(F.col(name)) for name in ("blocked", "n"))
-    return merged.withColumn("purity", (blocked + SMOOTHING / 2) / (n + SMOOTHING)).select(
+    labelled, blocked = (F.when(alike, F.col(f"all_{name}")).otherwise(F.col(name)) for name in ("labelled", "blocked"))
+    smoothing = SMOOTHING * (1 + FOR_UNLABELLED * (1 - F.col("labelled") / F.col("n")))
+    return merged.withColumn("purity", (blocked + smoothing / 2) / (labelled + smoothing)).select(
         "host", "template", "purity", F.when(F.col("purity") >= LEAST_PURITY, "block").otherwise("allow").alias("template_verdict"))
 
 
-def judge_urls(pages: DataFrame, rules: list | None = None) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: list | None = None, examples: DataFrame | None = None) -> DataFrame:
     """Allow or block each address of ``pages`` (page_id, url).
 
-    Returns page_id, host, path, rule (host and path start of the longest rule that
-    fits, else null), verdict, and the template that decides where no rule fits. A
-    null address, or one without ``://``, has an empty host and path and is allowed,
-    as is every address whose template has no labels. Each row is judged, repeated or not.
+    ``examples`` may hold further addresses (url) whose verdict, allow or block, is known.
+    Returns page_id, host, path, rule (host and path start of the longest rule that fits, else
+    null), verdict, and the template that decides where no rule fits. A null address, or one
+    without ``://``, has an empty host and path and is allowed, as is every address whose
+    template has no labels. Each row is judged, repeated or not; an empty table gives no rows.
     """
-    host, path = host_and_path(F.col("url"))
-    judged = pages.select("page_id", "url").withColumns({"host": host, "path": path})
-    judged = judged.withColumn("match", matching_rule(F.col("host"), F.col("path"), RULES if rules is None else rules)).drop("url")
-    labelled = F.col("match").isNotNull()
-    paths = judged.groupBy("host", "path").agg(
-        F.count("*").alias("n"), F.count(F.when(labelled, 1)).alias("labelled"), F.count(F.when(F.col("match.verdict") == "block", 1)).alias("blocked"))
+    rules = RULES if rules is None else rules
+
+    def parsed(rows: DataFrame) -> DataFrame:
+        host, path = host_and_path(F.col("url"))
+        return rows.withColumns({"host": host, "path": path}).withColumn("match", matching_rule(F.col("host"), F.col("path"), rules)).drop("url")
+
+    judged = parsed(pages.select("page_id", "url"))
+    known = judged.select("host", "path", "match", F.lit(None).cast("string").alias("known"))
+    if examples is not None:
+        known = known.unionAll(parsed(examples.select("url", F.col("verdict").alias("known"))).select("host", "path", "match", "known").filter("host <> ''"))
+    label = F.coalesce("match.verdict", "known")
+    paths = known.groupBy("host", "path").agg(
+        F.count("*").alias("n"), F.count("match").alias("ruled"), F.count(label).alias("labelled"), F.count_if(label == "block").alias("blocked"))
     tree = path_templates(paths)
     decided = tree.select("host", "path", "template").join(template_verdicts(tree), ["host", "template"])
     return judged.join(decided, ["host", "path"]).select(

@@ -273,6 +273,18 @@ def test_pages_beside_almost_only_blocked_ones_are_blocked(spark):
     assert found["/news/7"].verdict == "allow"
 
 
+def test_examples_block_their_templates_at_any_depth(spark):
+    """A tenth of the addresses are labelled. Blocked and clean ones part on the sixth level of the path."""
+    urls = [f"http://shop.org/a/b/c/d/{kind}/{k}/page" for kind in ("win-now", "guides") for k in range(400)]
+    urls += [f"http://other.org/{k}/x/y/z/{k}" for k in range(40)] + ["http://deep.org" + "/a" * 900, None, "http://shop.org/new/1"]
+    examples = spark.createDataFrame([(url, "block" if "win" in url else "allow", 1) for url in urls[:800:10]], "url string, verdict string, page_id int")
+    pages = spark.createDataFrame([(k, url, "x") for k, url in enumerate(urls * 2)], "page_id long, url string, host string")
+    found = url_templates.judge_urls(pages, [], examples).collect()
+    assert len(found) == len(pages.collect()) and all((row.verdict == "block") == ("/win-now/" in row.path) for row in found)
+    assert {row.template for row in found if "/win-now/" in row.path} == {"/a/b/c/d/win-now/*/page"}
+    assert url_templates.judge_urls(pages.filter("false")).count() == 0
+
+
 def test_rank_queue_encodes_like_tiktoken(docs, empty):
     import tiktoken
 
