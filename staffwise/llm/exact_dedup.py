@@ -63,7 +63,7 @@ def settled_buckets(spark: SparkSession, folder: str, buckets: int | None) -> in
 
 
 class DigestIndex:
-    """The table of known texts: digest, keep_id (the document that stays) and its length.
+    """The table of known texts: digest, keep_id (the document that stays), its length and the delivery that brought it.
 
     ``table`` and ``folder`` name a new or an earlier index; without them a new one
     is made in the shared folder. An earlier folder is registered again if the
@@ -82,16 +82,20 @@ class DigestIndex:
             return
         folder = folder or f"{shared_folder(spark)}/{self.table}"
         self.buckets = settled_buckets(spark, folder, buckets)
-        spark.sql(f"CREATE TABLE {self.table} (digest BINARY, keep_id BIGINT, length INT) USING parquet "
+        spark.sql(f"CREATE TABLE {self.table} (digest BINARY, keep_id BIGINT, length INT, delivery STRING) USING parquet "
                   f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION '{folder}'")
 
     def rows(self) -> DataFrame:
         return self.spark.table(self.table)
 
-    def append(self, texts: DataFrame) -> None:
+    def known_before(self, delivery: str | None) -> DataFrame:
+        """The digests that other deliveries brought."""
+        return self.rows().filter(F.lit(delivery is None) | ~F.col("delivery").eqNullSafe(F.lit(delivery))).select("digest")
+
+    def append(self, texts: DataFrame, delivery: str | None = None) -> None:
         """Add the texts (digest, keep_id, length; one row each) that the index lacks."""
         new = texts.join(self.rows().select("digest"), "digest", "left_anti")
-        new.select("digest", "keep_id", "length").repartition(self.buckets, "digest").write.insertInto(self.table)
+        new.select("digest", "keep_id", "length", F.lit(delivery).cast("string").alias("delivery")).repartition(self.buckets, "digest").write.insertInto(self.table)
         self.spark.catalog.refreshTable(self.table)
 
 
@@ -116,11 +120,13 @@ def classify_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
         F.lower(F.hex("digest")).alias("text_sha256"))
 
 
-def new_documents(docs: DataFrame, index: DigestIndex) -> DataFrame:
+def new_documents(docs: DataFrame, index: DigestIndex, delivery: str | None = None) -> DataFrame:
     """The rows of ``docs`` whose text is new to ``index``, one for each text, which the index then knows.
 
     All columns stay as they are, whatever their names. The copy that stays is
-    chosen as in ``classify_copies``; of repeated rows one stays.
+    chosen as in ``classify_copies``; of repeated rows one stays. Name the ``delivery``
+    wherever the index lasts: if a run fails before its result is stored, the same
+    delivery can be run again and gets the same documents.
     """
     space = Workspace(docs.sparkSession, "new-documents")
     rows = docs.select(F.struct(*[docs[f"`{name}`"] for name in docs.columns]).alias("row"), digest(docs["text"]).alias("digest"),
@@ -128,6 +134,6 @@ def new_documents(docs: DataFrame, index: DigestIndex) -> DataFrame:
     # Spark keeps one row for each digest and task before the shuffle, so a large group of copies stays small.
     best_first = Window.partitionBy("digest").orderBy(F.desc("length"), F.asc_nulls_last("id"))
     one_each = rows.withColumn("place", F.row_number().over(best_first)).filter("place = 1")
-    fresh = space.keep(one_each.join(index.rows().select("digest"), "digest", "left_anti").select("row", "digest", "length", "id"), "fresh")
-    index.append(fresh.select("digest", F.col("id").alias("keep_id"), "length"))
+    fresh = space.keep(one_each.join(index.known_before(delivery), "digest", "left_anti").select("row", "digest", "length", "id"), "fresh")
+    index.append(fresh.select("digest", F.col("id").alias("keep_id"), "length"), delivery)
     return fresh.select("row.*")

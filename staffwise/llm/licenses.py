@@ -41,6 +41,10 @@ NOTICES = [
                "compliance with the License. You may obtain a copy of the License at"),
     ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
             "Public License as published by the Free Software Foundation, either version 3 of the License"),
+    ("agpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
+             "General Public License as published by the Free Software Foundation, either version 3 of the License"),
+    ("lgpl", "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser "
+             "General Public License as published by the Free Software Foundation, either version 3 of the License"),
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
             "not distributed with this file, You can obtain one at"),
     ("cc-by-nc", "Licensed under CC BY-NC 4.0."),
@@ -148,6 +152,9 @@ def scan_licenses(docs: DataFrame, phrases: list | None = None, notices: list |
              .withColumn("ordered", in_order(F.when(F.col("diagonals") > 1, F.array_sort("matches")), "runs"))
              .withColumn("votes", F.coalesce("ordered", "votes")).filter(enough)
              .withColumn("share", F.col("votes") / F.col("runs")))
+    # Notices that begin at the same place are one passage, which the closest of them names.
+    passage = Window.partitionBy("doc_id", "exact").orderBy("start").rangeBetween(-MOST_SHIFT, MOST_SHIFT)
+    spans = spans.withColumn("closest", F.max("share").over(passage)).filter(F.col("exact") | (F.col("share") == F.col("closest")))
     phrase = F.when(F.col("exact"), F.col("start").cast("long"))
     join = lambda labels: F.array_join(F.array_sort(F.collect_set(labels)), ",")
     found = spans.groupBy(F.col("doc_id").alias("id")).agg(

@@ -26,8 +26,9 @@ from staffwise.llm.storage import ship_package
 
 #: Payloads from this size on are stored once.
 LEAST_REVISIT_BYTES = 0
-#: Records in one archive file at most, and lines in one index block.
-RECORDS_PER_FILE = 5000
+#: Records are written in bundles of about so many bytes, or one record if that is larger, so many to a file.
+BUNDLE_BYTES, BUNDLES_PER_FILE = 1 << 22, 8
+#: Lines in one index block.
 LINES_PER_BLOCK = 1000
 
 #: What the writer puts behind each member. Members end with the high byte of their content's
@@ -92,6 +93,10 @@ def read_record(content: bytes) -> tuple[dict[str, str], bytes]:
     return fields, body.partition(b"\r\n\r\n")[2]
 
 
+def one_row(content: bytes) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([content], pa.binary())], names=["member"])
+
+
 def write_members(rows: DataFrame, folder: str, most: int = 0) -> None:
     """Write the binary column ``member`` of ``rows`` to files in the new ``folder``."""
     (rows.select(F.col("member").cast("string").alias("value")).write.option("lineSep", PADDING.decode())
@@ -117,14 +122,21 @@ def write_archives(pages: DataFrame, folder: str, least_revisit_bytes: int = LEA
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
-            for page, url, html, digest, first in zip(*(column.to_pylist() for column in batch.columns)):
-                out.append(member(record(page, url, html.encode(), base64.b32encode(digest).decode(),
-                                         None if page is None or page == first else first)))
-            yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], names=["member"])
+            bundle, size = [], 0
+            for row in zip(*batch.columns):
+                page, url, html, digest, first = (value.as_py() for value in row)
+                packed = member(record(page, url, html.encode(), base64.b32encode(digest).decode(),
+                                       None if page is None or page == first else first))
+                if bundle and size + len(packed) > BUNDLE_BYTES:
+                    yield one_row(PADDING.join(bundle))
+                    bundle, size = [], 0
+                bundle.append(packed)
+                size += len(packed)
+            if bundle:
+                yield one_row(PADDING.join(bundle))
 
     write_members(rows.join(shared, "digest", "left").select("page_id", "url", "html", "digest", "first")
-                  .mapInArrow(write, "member binary"), folder, RECORDS_PER_FILE)
+                  .mapInArrow(write, "member binary"), folder, BUNDLES_PER_FILE)
 
 
 def _page(name: str | None) -> int | None:

@@ -157,6 +157,31 @@ def test_notice_needs_its_own_words_in_order(spark):
     assert [found[k].labels for k in range(5)] == ["cc-by", "cc-by", "cc-by", "cc-by,cc-by-nc", "cc-by,cc-by-sa"]
 
 
+def test_relatives_of_a_notice_are_told_apart(spark):
+    texts = [text for label, text in licenses.NOTICES if label in ("gpl", "agpl", "lgpl")]
+    found = by_id(licenses.scan_licenses(spark.createDataFrame(list(enumerate([*texts, texts[1] + ". " + texts[2]])), "doc_id long, text string")))
+    assert [found[k].labels for k in range(4)] == ["gpl", "agpl", "lgpl", "agpl,lgpl"]
+
+
+def test_license_phrases_equal_plain_search(spark):
+    pick, parts = random.Random(12), ["gnu", "general", "public", "license", "apache", "cc", "by", "mit", "x", "é", "GNU"]
+    texts = [pick.choice([" ", "-", ", ", "\n"]).join(pick.choices(parts, k=pick.randint(0, 60))) for _ in range(300)]
+    found = by_id(licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    for k, text in enumerate(texts):
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
+        places = [(at, label) for label, phrase in licenses.PHRASES for at in range(len(words)) if words[at:at + len(phrase.split())] == phrase.split()]
+        assert (found[k].n_words, found[k].n_base, found[k].base_labels) == (len(words), len(places), ",".join(sorted({label for _, label in places})))
+        assert (found[k].first_word, found[k].last_word) == (min(places)[0] if places else None, max(places)[0] if places else None)
+
+
+def test_failed_delivery_can_be_run_again(docs, spark):
+    """The first run adds its texts to the index, but its result is never stored."""
+    index = exact_dedup.DigestIndex(spark)
+    lost = {row.doc_id for row in exact_dedup.new_documents(docs, index, "monday").collect()}
+    assert {row.doc_id for row in exact_dedup.new_documents(docs, index, "monday").collect()} == lost and len(lost) > 5
+    assert exact_dedup.new_documents(docs, index, "tuesday").count() == 0
+
+
 def test_exact_copies_and_the_index_of_earlier_texts(spark, docs, empty):
     index = exact_dedup.DigestIndex(spark)
     found = by_id(exact_dedup.classify_copies(docs, index))
@@ -338,6 +363,16 @@ def test_archives_round_trip_and_look_up(spark):
     assert warc.find_captures(spark, index, "http://nowhere.example.org/") == []
 
 
+def test_archives_are_cut_by_bytes(spark):
+    """Texts that can't be compressed, so that each fills a bundle of its own."""
+    pages = [(k, f"http://a.example/{k}", "".join(random.Random(k).choices(WORDS[5] + "abcdefghijklmnopqrstuvwxyz0123456789", k=6_000_000))) for k in range(10)]
+    folder = Workspace(spark, "test").folder("large")
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), folder)
+    assert spark.read.format("binaryFile").load(folder).select("path").count() >= 2
+    found = {row.page_id: row.payload_bytes for row in warc.read_archives(spark, folder).collect()}
+    assert found == {k: len(html.encode()) for k, _, html in pages}
+
+
 def test_large_members_survive_padding():
     contents = [b"", b"a", os.urandom(17_000_000), b"z" * 100]
     data = b"".join(warc.member(x) + warc.PADDING for x in contents)
