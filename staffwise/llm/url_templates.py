@@ -58,35 +58,32 @@ def path_templates(paths: DataFrame) -> DataFrame:
 
     ``paths`` has host, path and the counts n, ruled (covered by a rule), labelled and blocked. A
     section, which has paths below it, stays as it is if rules cover it and not others beside it.
-    Each level is written, as the next one reads it twice. Paths that have ended leave the tree,
-    and so do those on a branch with too few addresses for a further segment in common, whose
-    template then ends in one wildcard for the whole rest.
+    On a branch with too few addresses for a further segment in common, one wildcard stands for the
+    whole rest. Each level is written, as the next one reads it twice; paths that have ended leave the tree.
     """
     space = Workspace(paths.sparkSession, "url-templates")
     tree = paths.withColumns({"segments": F.split("path", "/"), "template": F.lit("")})
+    branch = ["host", "template"]
     ended, level = [], 0
     while True:
         level += 1
-        branch = ["host", "template"]
-        held = tree.groupBy(*branch).agg(F.sum("n").alias("held"), F.sum("ruled").alias("held_ruled"))
-        alone = (F.col("held") < LEAST_COUNT) & F.col("held_ruled").isin(F.lit(0), F.col("held"))
-        rest = F.when(alone, F.slice("segments", 1, level)).otherwise(F.col("segments"))
-        end = F.when(alone & (F.size("segments") > level), "/*").otherwise("")
-        tree = tree.join(held, branch).withColumns({"segments": rest, "end": end}).drop("held", "held_ruled")
-        tree = space.keep(tree.withColumn("more", F.size("segments") > level), "level")
-        ended.append(tree.filter("NOT more").withColumn("template", F.concat("template", "end")).drop("segments", "end", "more"))
-        tree = tree.filter("more").drop("end", "more")
-        if tree.isEmpty():
-            return reduce(DataFrame.unionByName, ended)
         tree = tree.withColumn("segment", F.get("segments", F.lit(level)))
-        sections = tree.groupBy(*branch, "segment").agg(
+        sections = tree.filter("segment is not null").groupBy(*branch, "segment").agg(
             F.sum("n").alias("own"), F.sum("ruled").alias("ruled"), F.max(F.size("segments") > level + 1).alias("section"))
-        whole = sections.groupBy(*branch).agg(F.sum("own").alias("whole"), F.sum(F.col("own") - F.col("ruled")).alias("free"))
+        whole = sections.groupBy(*branch).agg(F.sum("own").alias("whole"), F.sum("ruled").alias("whole_ruled"))
+        alone = (F.col("whole") < LEAST_COUNT) & F.col("whole_ruled").isin(F.lit(0), F.col("whole"))
         common = (F.col("own") >= LEAST_COUNT) & (F.col("own") >= LEAST_SHARE * F.col("whole"))
-        apart = F.col("section") & (F.col("ruled") > 0) & (F.col("free") > 0)
-        literal = sections.join(whole, branch).filter(common | apart).select(*branch, "segment", F.lit(True).alias("literal"))
-        step = F.when(F.col("literal"), F.concat(F.lit("/"), "segment")).otherwise("/*")
-        tree = tree.join(literal, [*branch, "segment"], "left").withColumn("template", F.concat("template", step)).drop("literal", "segment")
+        apart = F.col("section") & (F.col("ruled") > 0) & (F.col("whole_ruled") < F.col("whole"))
+        # All other segments are variable parts of a branch that goes on.
+        named = sections.join(whole, branch).withColumn("alone", alone).filter(F.col("alone") | common | apart).select(*branch, "segment", "alone")
+        step = F.when(F.col("segment").isNull(), "").when(~F.col("alone"), F.concat(F.lit("/"), "segment")).otherwise("/*")
+        more = (F.size("segments") > level + 1) & ~F.coalesce("alone", F.lit(False))
+        tree = space.keep(tree.join(named, [*branch, "segment"], "left").withColumns(
+            {"template": F.concat("template", step), "more": more}).drop("segment", "alone"), "level")
+        ended.append(tree.filter("not more").drop("segments", "more"))
+        tree = tree.filter("more").drop("more")
+        if tree.isEmpty():
+            return reduce(DataFrame.unionByName, ended)
 
 
 def template_verdicts(tree: DataFrame) -> DataFrame:
