@@ -10,6 +10,10 @@ The result needs who is connected, not every pair. So groups that share a prefix
 shingle gather around the first of them, and each such gathering is expanded to its
 distinct sets, sieved with bitmaps whose difference is never larger than the true one,
 and verified on the full sets; it gives one link for each set that it connects.
+
+A large gathering is split into blocks, each with the gathering's first document in it.
+Documents that a block links to that one are connected with each other already, so only
+the others still have to meet all the rest. Among near copies of one text these are few.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffwise.llm.components import smallest_reachable
@@ -28,8 +32,9 @@ from staffwise.llm.storage import Workspace, ship_package
 #: Bits of a set's bitmap for each of its shingles, at least; widths are powers of two.
 BITS_EACH, LEAST_BITS = 4, 256
 
-#: Documents of one gathering that a task compares at a time; larger gatherings are split into blocks.
+#: Documents of one gathering that a task compares at a time, and shingles in them; larger gatherings are split into blocks.
 BLOCK = 2000
+BLOCK_SHINGLES = 1 << 22
 
 #: At most so many frequent shingles move to the end of the order (8 bytes each, sent to all executors).
 MOST_FREQUENT = 100_000
@@ -197,6 +202,42 @@ def packed_sets(docs: DataFrame, words_each: int) -> DataFrame:
     return docs.mapInArrow(pack, "doc_id long, shingles binary")
 
 
+def blocks_for(n: str) -> Column:
+    """Blocks for documents with ``n`` shingles each."""
+    return F.greatest(F.ceil(F.count("*") / BLOCK), F.ceil(F.sum(n) / BLOCK_SHINGLES)).cast("int")
+
+
+def with_first(gathered: DataFrame) -> DataFrame:
+    """Deal each gathering (pivot, doc_id, n, bitmap, blocks) to its blocks; its first document goes to all."""
+    own = F.array(F.pmod(F.hash("doc_id"), F.col("blocks")))
+    every = F.sequence(F.lit(0), F.col("blocks") - 1)
+    dealt = gathered.withColumn("left", F.explode(F.when(F.col("doc_id") == F.col("pivot"), every).otherwise(own)))
+    return dealt.select("pivot", "left", F.col("left").alias("right"), "doc_id", "n", "bitmap")
+
+
+def with_unlinked(gathered: DataFrame, links: DataFrame) -> DataFrame:
+    """Deal each gathering so that its documents without a link to the first one meet all others.
+
+    These form blocks of their own (left), and each of those meets each block of all documents (right)."""
+    linked = links.select(F.col("a").alias("doc_id"), F.col("b").alias("pivot"), F.lit(True).alias("linked")).distinct()
+    known = gathered.join(linked, ["pivot", "doc_id"], "left").withColumn("open", F.col("linked").isNull() & (F.col("doc_id") != F.col("pivot")))
+    unlinked = known.filter("open").groupBy("pivot").agg(blocks_for("n").alias("open_blocks"))
+    cells = F.expr("transform(sequence(0, open_blocks - 1), x -> struct(x as left, pmod(hash(doc_id), blocks) as right))")
+    open_cells = F.expr("transform(sequence(0, blocks - 1), x -> struct(pmod(hash(doc_id), open_blocks) as left, x as right))")
+    dealt = known.join(unlinked, "pivot").withColumn("cell", F.explode(F.when(F.col("open"), F.array_union(cells, open_cells)).otherwise(cells)))
+    return dealt.select("pivot", "cell.left", "cell.right", "doc_id", "n", "bitmap")
+
+
+def compare(dealt: DataFrame, texts: DataFrame, percent: int, words_each: int, space: Workspace) -> DataFrame:
+    """Links (a, b) between similar documents that ``dealt`` (pivot, left, right, doc_id, n, bitmap) brings together."""
+    key = ["pivot", "left", "right"]
+    near = space.keep(dealt.repartition(*key).sortWithinPartitions(*key)
+                      .mapInArrow(sieve(percent), "pivot long, left int, right int, doc_id long"), "near")
+    sets = packed_sets(texts.join(near.select("doc_id").distinct(), "doc_id", "left_semi"), words_each)
+    return (near.join(sets, "doc_id").select(*key, "doc_id", "shingles").repartition(*key).sortWithinPartitions(*key)
+            .mapInArrow(verify(percent), "a long, b long"))
+
+
 def similar_groups(docs: DataFrame, percent: int = 80, words_each: int = 5) -> DataFrame:
     """The group of each document of ``docs`` (doc_id, text): doc_id, n_shingles, component_id.
 
@@ -227,16 +268,12 @@ def similar_groups(docs: DataFrame, percent: int = 80, words_each: int = 5) -> D
     # Expand groups to their distinct sets and compare these within each gathering, block by block.
     members = firsts.join(groups.select("prefix_key", "n", "group"), ["prefix_key", "n"])
     gathered = met.join(members, "group").select("pivot", F.col("first").alias("doc_id"), "n", "bitmap").distinct()
-    blocks = gathered.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    own = F.pmod(F.hash("doc_id"), F.col("blocks"))
-    pairs = (gathered.join(blocks, "pivot").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("pivot", F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right"), "doc_id", "n", "bitmap"))
-    key = ["pivot", "left", "right"]
-    near = space.keep(pairs.repartition(*key).sortWithinPartitions(*key)
-                      .mapInArrow(sieve(percent), "pivot long, left int, right int, doc_id long"), "near")
-    sets = packed_sets(texts.join(near.select("doc_id").distinct(), "doc_id", "left_semi"), words_each)
-    links = (near.join(sets, "doc_id").select(*key, "doc_id", "shingles").repartition(*key).sortWithinPartitions(*key)
-             .mapInArrow(verify(percent), "a long, b long"))
+    blocks = space.keep(gathered.groupBy("pivot").agg(blocks_for("n").alias("blocks")), "blocks")
+    links = space.keep(compare(with_first(gathered.join(blocks, "pivot")), texts, percent, words_each, space), "links")
+    large = blocks.filter("blocks > 1")
+    if not large.isEmpty():
+        rest = with_unlinked(gathered.join(large, "pivot"), links)
+        links = links.union(compare(rest, texts, percent, words_each, space))
     copies = known.join(firsts.select("set_a", "set_b", "n", "first"), ["set_a", "set_b", "n"]).select(
         F.col("doc_id").alias("a"), F.col("first").alias("b"))
     reached = smallest_reachable(links.union(copies), space)

@@ -228,12 +228,14 @@ def shingles(text):
     return {tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_similar_groups_match_all_pairs(spark, docs, empty):
+@pytest.mark.parametrize("block", [similarity_join.BLOCK, 15])
+def test_similar_groups_match_all_pairs(spark, docs, empty, monkeypatch, block):
+    monkeypatch.setattr(similarity_join, "BLOCK", block)
     pick = random.Random(5)
     rows = list(TEXTS)
     for k in range(100, 220):  # copies of one text, changed more and more
         words = list(BASE[:120])
-        for _ in range(pick.randint(0, 6)):
+        for _ in range(pick.randint(0, 9)):
             words[pick.randrange(120)] = f"changed{pick.random()}"
         rows.append((k, " ".join(words)))
     sets, component = {i: shingles(text) for i, text in rows}, {i: i for i, _ in rows}
@@ -248,6 +250,16 @@ def test_similar_groups_match_all_pairs(spark, docs, empty):
     assert similarity_join.similar_groups(empty).count() == 0
 
 
+def test_large_groups_of_near_copies_are_dealt_in_proportion(spark):
+    """20,000 documents, all but 30 of them linked to the first: each meets a few blocks, not all."""
+    gathered = spark.range(20_000).selectExpr("0L pivot", "id doc_id", "500 n", "cast('' as binary) bitmap", "10 blocks")
+    links = spark.range(1, 19_970).selectExpr("id a", "0L b")
+    assert similarity_join.with_first(gathered).count() == 20_000 + 9
+    dealt = similarity_join.with_unlinked(gathered, links)
+    assert dealt.count() == 20_000 + 30 * 9
+    assert dealt.groupBy("left", "right").count().agg({"count": "max"}).first()[0] < 2 * similarity_join.BLOCK
+
+
 def test_nearest_matches_brute_force(spark):
     random_rows = np.random.default_rng(4).normal(size=(3000, 48)).astype("float32")
     random_rows[100:130] = random_rows[0]  # equal vectors tie
