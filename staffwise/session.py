@@ -3,8 +3,8 @@
 Jobs never pick a machine-local folder on their own. Output goes under a storage
 root that the caller passes, or that the session names in ``staffwise.storage.dir``;
 failing both, the session's warehouse directory is used, which on a cluster is
-shared storage. Checkpoints go to the folder the cluster names in
-``spark.checkpoint.dir``.
+shared storage. A cluster that leaves it unset stores output beside its
+checkpoints, which go to the folder it names in ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -47,7 +47,7 @@ def storage_root(spark: SparkSession, root: str | None = None) -> str:
     # Left unset, the warehouse is a folder where the driver was started, which executors on other machines lack.
     unset = warehouse.removeprefix("file:") == f"{os.getcwd()}/spark-warehouse"
     if unset and not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(f"set {STORAGE_CONF} or spark.sql.warehouse.dir to shared storage")
+        return f"{checkpoint_root(spark)}/warehouse"
     return warehouse
 
 
