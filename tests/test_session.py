@@ -21,6 +21,7 @@ UNSET = f"file:{os.getcwd()}/spark-warehouse"
 @pytest.mark.parametrize("master, warehouse, root", [
     ("spark://head:7077", UNSET, "file:/shared/checkpoints/warehouse"),
     ("spark://head:7077", "file:/shared/tables", "file:/shared/tables"),
+    ("local-cluster[3,4,10240]", UNSET, "file:/shared/checkpoints/warehouse"),
     ("local[4]", UNSET, UNSET),
 ])
 def test_output_goes_to_storage_that_executors_reach(master, warehouse, root):
