@@ -123,9 +123,11 @@ def eligible(df: DataFrame, numeric: Sequence[str] = NUMERIC_FEATURES) -> DataFr
 
 
 def _encoded(wf: Workforce, onehot_first: bool = True,
-             numeric: Sequence[str] = NUMERIC_FEATURES) -> tuple[PipelineModel, DataFrame]:
-    """Encoders fitted on all model rows, and the eligible rows with features and split."""
-    frame = model_frame(wf)
+             numeric: Sequence[str] = NUMERIC_FEATURES, root: str | None = None) -> tuple[PipelineModel, DataFrame]:
+    """Encoders fitted on all model rows, and the eligible rows with features and split.
+
+    The model rows are stored first, as fitting, training and scoring each read them."""
+    frame = store.stored(model_frame(wf), "model_rows", root)
     encoders = fit_encoders(frame, onehot_first, numeric)
     out = encoders.transform(eligible(frame, numeric))
     return encoders, out.withColumn("split", split_label("emp_no")).withColumn("label", F.col("label").cast("double"))
@@ -232,7 +234,7 @@ def scores(pred: DataFrame) -> DataFrame:
 
 def _fit_and_score(wf: Workforce, classifier, numeric=NUMERIC_FEATURES) -> DataFrame:
     _, enc = _encoded(wf, True, numeric)
-    train = enc.filter(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
+    train = enc.filter(F.col("split") == "train").select("label", "features").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = classifier.fit(train)
     finally:
@@ -301,7 +303,7 @@ def train_attrition_models(spark: SparkSession, source, root: str | None = None)
     wf = workforce(spark, source)
     root = storage_root(spark, root)
     run_id = new_run_id()
-    frame = model_frame(wf).withColumn("split", split_label("emp_no")).withColumn(
+    frame = store.stored(model_frame(wf), "model_rows", root).withColumn("split", split_label("emp_no")).withColumn(
         "label", F.col("label").cast("double")
     )
     usable = eligible(frame)
@@ -332,7 +334,7 @@ def train_attrition_stepwise(spark: SparkSession, source, root: str | None = Non
     wf = workforce(spark, source)
     root = storage_root(spark, root)
     run_id = new_run_id()
-    _, enc = _encoded(wf, onehot_first=False)
+    _, enc = _encoded(wf, onehot_first=False, root=root)
     enc = enc.select("emp_no", "label", "features", "split")
     train = enc.filter(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
     test = enc.filter(F.col("split") == "test").persist(StorageLevel.MEMORY_AND_DISK)
@@ -398,7 +400,7 @@ def attrition_drivers(spark: SparkSession, source, root: str | None = None) -> D
     """How much the AUC of the forest without tenure drops on test rows when one column is scrambled."""
     root = storage_root(spark, root)
     columns = [c for c in MODEL_COLUMNS if c not in ("label", "tenure_years")]
-    encoders, enc = _encoded(workforce(spark, source), numeric=WITHOUT_TENURE)
+    encoders, enc = _encoded(workforce(spark, source), numeric=WITHOUT_TENURE, root=root)
     enc = enc.select("emp_no", "label", "split", "features", *columns).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = PipelineModel([*encoders.stages, forest().fit(enc.filter("split = 'train'"))])
@@ -432,7 +434,7 @@ def tune_attrition_models(spark: SparkSession, source, root: str | None = None)
         (FOREST, trees, [{trees.maxDepth: depth} for depth in FOREST_DEPTHS]),
     ]
     area = BinaryClassificationEvaluator(rawPredictionCol="probability", metricName="areaUnderROC", numBins=0)
-    encoders, enc = _encoded(workforce(spark, source), numeric=WITHOUT_TENURE)
+    encoders, enc = _encoded(workforce(spark, source), numeric=WITHOUT_TENURE, root=root)
     fold = (split_hash("emp_no") % 3).cast("int").alias("fold")
     enc = enc.select("emp_no", "label", "features", "split", fold).persist(StorageLevel.MEMORY_AND_DISK)
     try:

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from staffwise.operators.drift import column_drift
+from staffwise.plans import models
 from staffwise.plans.history import TYPED_EMPLOYEES
 from staffwise.plans.tables import Workforce
 
@@ -33,6 +34,7 @@ def export_drift(spark, staff):
 
 @pytest.mark.parametrize("job, rows", [
     (export_drift, 2),
+    (models.attrition_random_forest, None),
 ])
 def test_results_come_from_stored_rows(spark, staff, job, rows):
     result = job(spark, staff)
