@@ -35,6 +35,7 @@ def export_drift(spark, staff):
 @pytest.mark.parametrize("job, rows", [
     (export_drift, 2),
     (models.attrition_random_forest, None),
+    (models.attrition_forest_without_tenure, None),
 ])
 def test_results_come_from_stored_rows(spark, staff, job, rows):
     result = job(spark, staff)
