@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from staffwise.operators import distribution as D
 from staffwise.operators import profile as P
 from staffwise.plans.tables import workforce
+from staffwise.sources.store import stored
 
 WIDE_NUMERIC = ["emp_no", "no_of_projects", "left", "age", "tenure_years", "salary"]
 WIDE_CATEGORICAL = [
@@ -38,7 +39,7 @@ def categorical_profile(spark: SparkSession, source) -> DataFrame:
 
 def profile_wide_table(spark: SparkSession, source) -> DataFrame:
     """Every wide column in one result."""
-    return P.profile(workforce(spark, source).wide)
+    return P.profile(stored(workforce(spark, source).wide, "wide"))
 
 
 def column_stats(spark: SparkSession, source) -> DataFrame:

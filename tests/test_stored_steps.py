@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from staffwise.operators.drift import column_drift
-from staffwise.plans import forecasts, models
+from staffwise.plans import forecasts, models, profiling
 from staffwise.plans.history import TYPED_EMPLOYEES
 from staffwise.plans.tables import Workforce
 
@@ -36,6 +36,7 @@ def export_drift(spark, staff):
     (export_drift, 2),
     (models.attrition_random_forest, None),
     (models.attrition_forest_without_tenure, None),
+    (profiling.profile_wide_table, 18),
     (forecasts.leavers_next_year, None),
 ])
 def test_results_come_from_stored_rows(spark, staff, job, rows):
