@@ -24,7 +24,7 @@ SCREEN_COLUMNS = ["no_of_projects", "age", "tenure_years", "salary"]
 
 def numeric_profile(spark: SparkSession, source) -> DataFrame:
     """Exact statistics of each numeric column of the wide table."""
-    return P.numeric_profile(workforce(spark, source).wide, WIDE_NUMERIC)
+    return P.numeric_profile(stored(workforce(spark, source).wide.select(WIDE_NUMERIC), "wide_numbers"), WIDE_NUMERIC)
 
 
 def approx_numeric_profile(spark: SparkSession, source) -> DataFrame:

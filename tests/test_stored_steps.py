@@ -37,6 +37,7 @@ def export_drift(spark, staff):
     (models.attrition_random_forest, None),
     (models.attrition_forest_without_tenure, None),
     (profiling.profile_wide_table, 18),
+    (profiling.numeric_profile, 6),
     (forecasts.leavers_next_year, None),
 ])
 def test_results_come_from_stored_rows(spark, staff, job, rows):
