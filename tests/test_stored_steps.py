@@ -36,6 +36,7 @@ def export_drift(spark, staff):
     (export_drift, 2),
     (models.attrition_random_forest, None),
     (models.attrition_forest_without_tenure, None),
+    (models.attrition_logistic_regression, None),
     (profiling.profile_wide_table, 18),
     (profiling.numeric_profile, 6),
     (forecasts.leavers_next_year, None),
