@@ -7,7 +7,7 @@ import pytest
 from staffwise.operators.drift import column_drift
 from staffwise.plans import forecasts, models, profiling
 from staffwise.plans.history import TYPED_EMPLOYEES
-from staffwise.plans.tables import Workforce
+from staffwise.plans.tables import Workforce, workforce
 
 
 @pytest.fixture(scope="module")
@@ -46,3 +46,12 @@ def test_results_come_from_stored_rows(spark, staff, job, rows):
     files = result.inputFiles()
     assert files and not [file for file in files if "made-up-staff" in file]
     assert result.count() == rows if rows else result.count() > 0
+
+
+def optimized(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_each_date_is_parsed_once(spark, small):
+    plan = optimized(workforce(spark, small).employees)
+    assert plan.count("M/d/yyyy") == 3
