@@ -122,15 +122,21 @@ def eligible(df: DataFrame, numeric: Sequence[str] = NUMERIC_FEATURES) -> DataFr
     return df.filter(cond)
 
 
-def _encoded(wf: Workforce, onehot_first: bool = True,
-             numeric: Sequence[str] = NUMERIC_FEATURES, root: str | None = None) -> tuple[PipelineModel, DataFrame]:
-    """Encoders fitted on all model rows, and the eligible rows with features and split.
+def _prepared(wf: Workforce, onehot_first: bool = True,
+              numeric: Sequence[str] = NUMERIC_FEATURES, root: str | None = None) -> tuple[PipelineModel, DataFrame]:
+    """Encoders fitted on all model rows, and the eligible rows with their split, not yet encoded.
 
     The model rows are stored first, as fitting, training and scoring each read them."""
     frame = store.stored(model_frame(wf), "model_rows", root)
-    encoders = fit_encoders(frame, onehot_first, numeric)
-    out = encoders.transform(eligible(frame, numeric))
-    return encoders, out.withColumn("split", split_label("emp_no")).withColumn("label", F.col("label").cast("double"))
+    rows = eligible(frame, numeric).withColumns({"split": split_label("emp_no"), "label": F.col("label").cast("double")})
+    return fit_encoders(frame, onehot_first, numeric), rows
+
+
+def _encoded(wf: Workforce, onehot_first: bool = True,
+             numeric: Sequence[str] = NUMERIC_FEATURES, root: str | None = None) -> tuple[PipelineModel, DataFrame]:
+    """``_prepared`` with the features of all eligible rows."""
+    encoders, rows = _prepared(wf, onehot_first, numeric, root)
+    return encoders, encoders.transform(rows)
 
 
 def feature_vectors(spark: SparkSession, source) -> DataFrame:
@@ -233,13 +239,14 @@ def scores(pred: DataFrame) -> DataFrame:
 
 
 def _fit_and_score(wf: Workforce, classifier, numeric=NUMERIC_FEATURES) -> DataFrame:
-    _, enc = _encoded(wf, True, numeric)
-    train = enc.filter(F.col("split") == "train").select("label", "features").persist(StorageLevel.MEMORY_AND_DISK)
+    """Scores of the test rows. Each split is picked before it is encoded, so every row is encoded once."""
+    encoders, rows = _prepared(wf, True, numeric)
+    train = encoders.transform(rows.filter("split = 'train'")).select("label", "features").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = classifier.fit(train)
     finally:
         train.unpersist()
-    return scores(model.transform(enc.filter(F.col("split") == "test")))
+    return scores(model.transform(encoders.transform(rows.filter("split = 'test'"))))
 
 
 def attrition_random_forest(spark: SparkSession, source) -> DataFrame:

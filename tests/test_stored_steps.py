@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from staffwise.functions.measures import SPLIT_TRAIN_BELOW
 from staffwise.operators.drift import column_drift
 from staffwise.plans import forecasts, models, profiling
 from staffwise.plans.history import TYPED_EMPLOYEES
@@ -55,3 +56,10 @@ def optimized(df):
 def test_each_date_is_parsed_once(spark, small):
     plan = optimized(workforce(spark, small).employees)
     assert plan.count("M/d/yyyy") == 3
+
+
+@pytest.mark.parametrize("job", [models.attrition_forest_without_tenure, models.attrition_logistic_regression])
+def test_only_rows_to_be_scored_are_encoded(spark, staff, job):
+    plan = optimized(job(spark, staff))
+    # What runs first stands last in a plan.
+    assert plan.rindex(str(SPLIT_TRAIN_BELOW)) > plan.rindex("UDF(")
